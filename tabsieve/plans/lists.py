@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import compare as cmp
 from ..operators import edit, match
-from ..operators.order import first_rows, slice_rows, with_position
+from ..operators.order import first_rows, slice_rows as window_rows, with_position
 from ..sources.lines import (
     ORDER,
     clean_lines,
@@ -114,8 +114,8 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return first_rows(member_lines_clean(spark, folder), ORDER, 100).select("pos", *ORDER, "line")
 
 
-def slice_rows_query(spark: SparkSession, folder: str) -> DataFrame:
-    return slice_rows(member_lines_clean(spark, folder), ORDER, 200, 300).select("pos", *ORDER, "line")
+def slice_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return window_rows(member_lines_clean(spark, folder), ORDER, 200, 300).select("pos", *ORDER, "line")
 
 
 def peek_first_row(spark: SparkSession, folder: str) -> DataFrame:
