@@ -255,15 +255,17 @@ def clash_group(safe: Column) -> Column:
     return F.when(F.length(safe) >= 2, F.substr(safe, F.lit(1), F.lit(2))).otherwise(F.concat(safe, F.lit("(")))
 
 
-def unique_names(named: DataFrame) -> DataFrame:
+def unique_names(named: DataFrame, per_file: bool = False) -> DataFrame:
     """``(file_path, sheet_idx, target_name)`` from ``safe``: clashes get (2), (3)... within 31 chars.
 
     A sheet takes its safe name unless an earlier sheet took it, else the first
     free ``safe(n)``. Every candidate keeps the safe name's first two
     characters, so only names sharing them can clash; each such group is
-    named in order by one task.
+    named in order by one task. With ``per_file`` names are unique within each
+    file instead of across all of them.
     """
     grouped = named.select("file_path", "sheet_idx", "safe", clash_group(F.col("safe")).alias("_g"))
-    return grouped.groupBy("_g").applyInPandas(
+    keys = ["file_path", "_g"] if per_file else ["_g"]
+    return grouped.groupBy(*keys).applyInPandas(
         lambda pdf: assign_unique(pdf), "file_path string, sheet_idx int, target_name string"
     )

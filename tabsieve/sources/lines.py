@@ -29,13 +29,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_path", "line_no", "line")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Text files as a line list, numbering lines within each file.
 
     Spark splits large files; each split's block start plus the scan's
-    increasing id restores the order of lines inside a file.
+    increasing id restores the order of lines inside a file. ``line_sep``
+    fixes the terminator (by default LF, CRLF and CR all end a line).
     """
-    raw = spark.read.text(path).select(
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    raw = reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_blk_start"),
         F.monotonically_increasing_id().alias("_scan_id"),
