@@ -78,10 +78,9 @@ def used_columns(headers: DataFrame, key: str, filter_columns: Sequence[str]) ->
 
 # ---- joins across the sheets of each workbook --------------------------------
 
-def keyed_sheets(data: DataFrame, sheets: DataFrame, key: str) -> DataFrame:
-    """Per sheet that has the key column: its rank in the workbook, key position, width and name."""
-    hdr = data.select(*SHEET, "header").dropDuplicates(SHEET)
-    keyed = hdr.where(has_column(key)).join(sheets.select(*SHEET, "sheet_name"), SHEET)
+def keyed_sheets(heads: DataFrame, sheets: DataFrame, key: str) -> DataFrame:
+    """Per sheet whose header has the key column: its rank in the workbook, key position and name."""
+    keyed = heads.select(*SHEET, "header").where(has_column(key)).join(sheets.select(*SHEET, "sheet_name"), SHEET)
     rank = F.row_number().over(Window.partitionBy("file_path").orderBy("sheet_idx"))
     return keyed.select(*SHEET, "sheet_name", "header", position(key).alias("_kpos"), rank.alias("_rank"))
 
@@ -108,51 +107,55 @@ def _side_cells(cells: Column) -> Column:
     return F.when(F.col("_rank") == 1, padded).otherwise(non_key)
 
 
-def join_sheets(data: DataFrame, sheets: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Per workbook, its keyed sheets joined on the trimmed key, in sheet order.
 
     ``how`` is 'inner' (rows matched in every keyed sheet) or 'left' (every row
     of the first keyed sheet; a sheet without a match adds NULL row_idx and
-    '-' cells). The fold joins rank 2, 3, ... onto the running result; each
-    step joins on ``(file_path, key)``, and AQE splits a hot key's partition.
-    Output: ``(file_path, row_idxs, names, cells)``.
+    '-' cells). The fold left-joins rank 2, 3, ... onto the running result on
+    ``(file_path, key)``; rows of workbooks with fewer keyed sheets pass
+    through unchanged. Each step is one join on the same keys, so the running
+    result keeps its partitioning, and AQE splits a hot key's partition.
+    ``heads`` holds every sheet's header, so a keyed sheet without data rows
+    still takes part. Output: ``(file_path, row_idxs, names, cells)``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how is 'inner' or 'left'")
-    meta = keyed_sheets(data, sheets, key)
+    meta = keyed_sheets(heads, sheets, key)
     meta = meta.select(*SHEET, "_rank", "_kpos", "header", "sheet_name", _side_names(meta).alias("_names"))
     side = data.select(*SHEET, "row_idx", "cells").join(meta, SHEET).select(
         "file_path", "_rank", "row_idx",
         ztrim(F.get(F.col("cells"), F.col("_kpos") - 1)).alias("_key"),
         _side_cells(F.col("cells")).alias("_cells"),
     )
-    depth = meta.agg(F.max("_rank")).first()[0] or 0
-    acc = side.where(F.col("_rank") == 1).select(
-        "file_path", "_key", F.array(F.col("row_idx")).alias("row_idxs"), F.col("_cells").alias("cells")
+    books = meta.groupBy("file_path").agg(
+        F.max("_rank").alias("_depth"),
+        F.array_sort(F.collect_list(F.struct("_rank", "_names"))).alias("_parts"),
+    ).select(
+        "file_path", "_depth",
+        F.flatten(F.transform("_parts", lambda s: s["_names"])).alias("names"),
+        F.transform("_parts", lambda s: F.size(s["_names"])).alias("_widths"),
+    )
+    depth = books.agg(F.max("_depth")).first()[0] or 0
+    acc = side.where(F.col("_rank") == 1).join(books, "file_path").select(
+        "file_path", "_key", "_depth", "_widths", "names",
+        F.array(F.col("row_idx")).alias("row_idxs"), F.col("_cells").alias("cells"),
     )
     for k in range(2, depth + 1):
         step = side.where(F.col("_rank") == k).select(
             "file_path", "_key", F.col("row_idx").alias("_r"), F.col("_cells").alias("_c"))
-        books = meta.where(F.col("_rank") == k).select(
-            "file_path", F.size("_names").alias("_w"))
-        here = acc.join(books, "file_path")
-        rest = acc.join(books, "file_path", "left_anti")
+        joined = acc.join(step, ["file_path", "_key"], "left")
+        active = F.col("_depth") >= k
         if how == "inner":
-            joined = here.join(step, ["file_path", "_key"])
-            extra_cells = F.col("_c")
-        else:
-            joined = here.join(step, ["file_path", "_key"], "left")
-            extra_cells = F.coalesce(F.col("_c"), F.array_repeat(F.lit(PLACEHOLDER), F.col("_w")))
+            joined = joined.where(~active | F.col("_r").isNotNull())
+        miss = F.array_repeat(F.lit(PLACEHOLDER), F.get(F.col("_widths"), F.lit(k - 1)))
         acc = joined.select(
-            "file_path", "_key",
-            F.concat("row_idxs", F.array(F.col("_r").cast("bigint"))).alias("row_idxs"),
-            F.concat("cells", extra_cells).alias("cells"),
-        ).unionByName(rest)
-    names = meta.groupBy("file_path").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "_names"))), lambda s: s["_names"]))
-        .alias("names")
-    )
-    return acc.join(names, "file_path").select("file_path", "row_idxs", "names", "cells")
+            "file_path", "_key", "_depth", "_widths", "names",
+            F.when(active, F.concat("row_idxs", F.array(F.col("_r").cast("bigint")))).otherwise(F.col("row_idxs"))
+            .alias("row_idxs"),
+            F.when(active, F.concat("cells", F.coalesce(F.col("_c"), miss))).otherwise(F.col("cells")).alias("cells"),
+        )
+    return acc.select("file_path", "row_idxs", "names", "cells")
 
 
 # ---- stacking ---------------------------------------------------------------

@@ -233,7 +233,7 @@ def sheet_filter_export(spark: SparkSession, folder: str) -> DataFrame:
 def _joined(spark: SparkSession, folder: str, how: str) -> DataFrame:
     c = Collection.read(spark, folder)
     data = sh.filter_rows(c.data(), EXPORT_FILTER)
-    return sh.join_sheets(data, c.sheets, "id", how)
+    return sh.join_sheets(data, wb.headers(c.usable_rows()), c.sheets, "id", how)
 
 
 def sheets_inner_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,11 +90,12 @@ def test_filter_each_sheet(coll):
 
 def test_inner_and_left_sheet_joins(coll):
     data = sh.filter_rows(coll.data(), FILTER)
-    inner = sh.join_sheets(data, coll.sheets, "id", "inner").collect()
+    heads = wb.headers(coll.usable_rows())
+    inner = sh.join_sheets(data, heads, coll.sheets, "id", "inner").collect()
     assert {tuple(r["names"]) for r in inner} == {("id", "name", "age", "bills_amount")}
     assert sorted(tuple(r["cells"]) for r in inner) == [
         (" 2 ", "Bob", "007", "5"), ("1", "Ann", "30", "10"), ("1", "Ann", "30", "20")]
-    left = sh.join_sheets(data, coll.sheets, "id", "left").collect()
+    left = sh.join_sheets(data, heads, coll.sheets, "id", "left").collect()
     assert sorted(tuple(r["cells"]) for r in left) == [
         (" 2 ", "Bob", "007", "5"), ("1", "Ann", "30", "10"), ("1", "Ann", "30", "20"), ("4", "Dee", "45", "-")]
     assert sorted(tuple(r["row_idxs"]) for r in left)[-1] == (5, None)
@@ -174,3 +175,79 @@ def test_shape_check(spark):
     r = sh.shape_check(df, sheets).collect()[0]
     assert (r["reject_merged"], r["reject_irregular"], r["reject_stacked"], r["warn_gap"], r["standard"]) == \
         (True, True, False, True, False)
+
+
+def _brute_joins(folder, how):
+    """Per-workbook joins computed row by row in Python from the stored tables."""
+    import re
+
+    import duckdb
+
+    con = duckdb.connect()
+    for t in ("workbook_files", "workbook_sheets", "sheet_rows"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    from tabsieve.plans.workbooks_sql import BASE
+
+    usable = con.execute(f"WITH {BASE} SELECT file_path, sheet_idx, sheet_name FROM usable").fetchall()
+    rows = con.execute(f"WITH {BASE} SELECT file_path, sheet_idx, row_idx, cells FROM ur").fetchall()
+    spaces = "   " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "  　"
+    number = re.compile(r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    by_sheet = {}
+    for fp, si, ri, cells in rows:
+        by_sheet.setdefault((fp, si), []).append((ri, list(cells)))
+    out = []
+    books = {}
+    for fp, si, name in usable:
+        books.setdefault(fp, []).append((si, name))
+    for fp, sheets in books.items():
+        keyed = []
+        for si, name in sorted(sheets):
+            srows = sorted(by_sheet[(fp, si)])
+            header, data = srows[0][1], srows[1:]
+            if "age" in header:
+                a = header.index("age")
+                def ok(c, a=a):
+                    v = c[a] if a < len(c) else None
+                    t = None if v is None else v.strip(spaces)
+                    return t is not None and bool(number.match(t)) and float(t) >= 7
+                data = [(r, c) for r, c in data if ok(c)]
+            if "id" not in header:
+                continue
+            k = header.index("id")
+            keyed.append((name, header, k, data))
+        if not keyed:
+            continue
+
+        def cell(c, i):
+            return c[i] if i < len(c) and c[i] is not None else "-"
+
+        def key(c, k):
+            v = c[k] if k < len(c) else None
+            return None if v is None else v.strip(spaces)
+
+        name0, h0, k0, d0 = keyed[0]
+        names = list(h0) + [f"{n}_{h}" for n, h, k, _ in keyed[1:] for i, h in enumerate(h) if i != k]
+        combos = [([r], [cell(c, i) for i in range(len(h0))], key(c, k0)) for r, c in d0]
+        for n, h, k, d in keyed[1:]:
+            nxt = []
+            for rs, cs, kv in combos:
+                hits = [(r, c) for r, c in d if kv is not None and key(c, k) == kv]
+                for r, c in hits:
+                    nxt.append((rs + [r], cs + [cell(c, i) for i in range(len(h)) if i != k], kv))
+                if not hits and how == "left":
+                    nxt.append((rs + [None], cs + ["-"] * (len(h) - 1), kv))
+            combos = nxt
+        out += [(fp, tuple(rs), tuple(names), tuple(cs)) for rs, cs, _ in combos]
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_sheet_joins_match_brute_force(spark, data_root, how, scale):
+    import os
+
+    folder = os.path.join(data_root, scale)
+    fn = plans.sheets_inner_join if how == "inner" else plans.sheets_left_join
+    got = sorted(((r["file_path"], tuple(r["row_idxs"]), tuple(r["names"]), tuple(r["cells"]))
+                  for r in fn(spark, folder).collect()), key=repr)
+    assert got == _brute_joins(folder, how)
