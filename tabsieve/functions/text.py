@@ -16,9 +16,14 @@ CELL_SPACES = (
     "\u202f\u205f\u3000"
 )
 
-# Java regex class for every character Python's str.isspace() accepts:
-# ASCII white space, the Unicode separators and U+001C-U+001F, U+0085.
-WHITESPACE_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+# Every character Python's str.isspace() accepts: tab, LF, VT, FF, CR,
+# U+001C-U+001F, space, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F and U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional fraction or a bare
 # fraction, and an optional exponent.
@@ -41,13 +46,12 @@ def clean_cell(c: str | Column) -> Column:
 
 def strip_whitespace(c: str | Column) -> Column:
     """Trim every Unicode white-space character from both ends, as str.strip() does."""
-    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-    return F.regexp_replace(col_of(c), pattern, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def is_blank_text(c: str | Column) -> Column:
     """True when the text holds only white space (or nothing)."""
-    return col_of(c).rlike(f"^{WHITESPACE_CLASS}*$")
+    return strip_whitespace(c) == ""
 
 
 def java_literal(text: str) -> str:

@@ -22,8 +22,7 @@ def digits_only(c: str | Column) -> Column:
 
 def normalize_mobile(c: str | Column) -> Column:
     """The 11-digit number, or NULL when the digits do not form one."""
-    d = digits_only(c)
-    return F.when(d.rlike(MOBILE_PATTERN), d)
+    return F.nullif(F.regexp_extract(digits_only(c), MOBILE_PATTERN, 0), F.lit(""))
 
 
 def salted_token(number: str | Column, salt: str, alphabet: str = TOKEN_ALPHABET) -> Column:
@@ -34,8 +33,11 @@ def salted_token(number: str | Column, salt: str, alphabet: str = TOKEN_ALPHABET
     """
     digest = F.md5(F.concat(col_of(number), F.lit(salt)))
     size = len(alphabet)
-    chars = []
-    for i in range(TOKEN_LENGTH):
-        group = F.conv(F.substr(digest, F.lit(3 * i + 1), F.lit(3)), 16, 10).cast("int")
-        chars.append(F.substr(F.lit(alphabet), group % size + 1, F.lit(1)))
-    return F.concat(*chars)
+
+    def char_at(i: Column) -> Column:
+        group = F.conv(F.substr(digest, i * 3 + 1, F.lit(3)), 16, 10).cast("int")
+        return F.substr(F.lit(alphabet), group % size + 1, F.lit(1))
+
+    # The digest appears once in the expression, so filters the optimizer
+    # derives from it stay cheap.
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(TOKEN_LENGTH - 1)), char_at), "")

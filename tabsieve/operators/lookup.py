@@ -45,25 +45,29 @@ def tag_numbers(numbers: DataFrame, records: DataFrame, area_codes: DataFrame, s
     )
 
 
-def lookup_counts(lines: DataFrame, tagged: DataFrame, col: str = "line") -> DataFrame:
+def lookup_counts(lines: DataFrame, records: DataFrame, salt: str, col: str = "line") -> DataFrame:
     """Input lines, valid numbers, duplicates, distinct numbers and matched numbers.
 
-    Equal trimmed lines count once. Matched numbers are joined back onto the
-    lines, so all five counts come from one aggregate.
+    Equal trimmed lines count once. Lines are grouped by their number (NULL
+    for invalid ones), each number's token is checked against the distinct
+    record tokens, and one aggregate gives all five counts.
     """
     cand = number_candidates(lines, col).select("_t", "number").distinct()
-    hits = tagged.where("matched").select(F.col("mobile").alias("number"), F.lit(True).alias("_hit")).distinct()
-    marked = cand.join(hits, "number", "left")
+    per_number = cand.groupBy("number").agg(F.count(F.lit(1)).alias("_lines"))
+    known = records.select("token").distinct().withColumn("_hit", F.lit(True))
+    marked = per_number.withColumn("token", F.when(F.col("number").isNotNull(), salted_token("number", salt))) \
+        .join(known, "token", "left")
+    valid = F.col("number").isNotNull()
     counts = marked.agg(
-        F.count(F.lit(1)).alias("input_lines"),
-        F.count("number").alias("valid_numbers"),
-        F.count_distinct("number").alias("distinct_numbers"),
-        F.count_distinct(F.when(F.col("_hit"), F.col("number"))).alias("matched"),
+        F.sum("_lines").alias("input_lines"),
+        F.sum(F.when(valid, F.col("_lines"))).alias("valid_numbers"),
+        F.count("number").alias("distinct_numbers"),
+        F.count(F.when(valid & F.col("_hit"), 1)).alias("matched"),
     )
     return counts.select(
-        F.col("input_lines").cast("bigint"),
-        F.col("valid_numbers").cast("bigint"),
-        (F.col("valid_numbers") - F.col("distinct_numbers")).cast("bigint").alias("duplicates"),
+        F.coalesce("input_lines", F.lit(0)).cast("bigint").alias("input_lines"),
+        F.coalesce("valid_numbers", F.lit(0)).cast("bigint").alias("valid_numbers"),
+        (F.coalesce("valid_numbers", F.lit(0)) - F.col("distinct_numbers")).cast("bigint").alias("duplicates"),
         F.col("distinct_numbers").cast("bigint"),
         F.col("matched").cast("bigint"),
     )
