@@ -314,7 +314,10 @@ def stack_sheets_across_workbooks(spark: SparkSession, folder: str) -> DataFrame
 
 def merge_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of merging every usable sheet into one workbook: target name, cleaned rows, status."""
-    c = Collection.read(spark, folder)
+    return merge_workbooks_from(Collection.read(spark, folder))
+
+
+def merge_workbooks_from(c: Collection) -> DataFrame:
     usable = c.usable()
     counts = sh.clean_sheets(wb.rows_of(c.rows, usable)).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("rows"))
     out = merge_names(usable).join(counts, SHEET, "left")

@@ -25,13 +25,24 @@ def write_lines(
     header: str | None = None,
     bom: bool = True,
     parts: int | None = None,
-) -> None:
-    """Write ``df[text]`` as lines in ``order`` to a folder of ordered part files."""
+    partition_by: str | None = None,
+) -> int:
+    """Write ``df[text]`` as lines in ``order`` to a folder of ordered part files.
+
+    With ``partition_by`` each value gets its own sub-folder (``col=value``),
+    still in order. Returns the number of data lines written, counted as they
+    are written.
+    """
+    from pyspark.sql import Observation
+
     order = list(order)
+    extra = [F.col(partition_by)] if partition_by else []
     rows = df.select(*[F.struct(F.lit(1).alias("_s"), F.col(c).alias("v")).alias(f"_o{i}")
-                       for i, c in enumerate(order)], F.col(text).alias("value"))
+                       for i, c in enumerate(order)], F.col(text).alias("value"), *extra)
     first_text = None
     if header is not None:
+        if partition_by:
+            raise ValueError("a header line goes with a single output, not per partition")
         first = df.sparkSession.createDataFrame([(header,)], "value string")
         lead = first.select(*[F.struct(F.lit(0).alias("_s"), F.lit(None).cast(df.schema[c].dataType).alias("v"))
                               .alias(f"_o{i}") for i, c in enumerate(order)], "value")
@@ -48,8 +59,14 @@ def write_lines(
                 rows = rows.withColumn("value", F.when(_equals_lowest(keys, lowest), F.concat(F.lit(BOM), "value"))
                                        .otherwise(F.col("value")))
     n = parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("value")
-     .write.mode("overwrite").text(out_dir))
+    seen = Observation()
+    sorted_rows = rows.repartitionByRange(n, *keys).sortWithinPartitions(*([partition_by] if partition_by else []), *keys)
+    counted = sorted_rows.observe(seen, F.count(F.when(F.col("_o0._s") == 1, 1)).alias("lines"))
+    writer = counted.select("value", *extra).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.text(out_dir)
+    return int(seen.get["lines"])
 
 
 def _equals_lowest(keys: list[str], lowest) -> F.Column:

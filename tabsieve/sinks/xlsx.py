@@ -182,7 +182,9 @@ def write_workbooks(
                 if t != current:
                     finish()
                     current = t
-                    out = fs.open_output_stream(f"{root}/{t}")
+                    target_path = f"{root}/{t}"
+                    fs.create_dir(target_path.rsplit("/", 1)[0], recursive=True)
+                    out = fs.open_output_stream(target_path)
                     stream = WorkbookStream(out)
                     sheet_key = None
                 if (s_ord, s_name) != sheet_key:

@@ -156,7 +156,7 @@ def validate_files(files: DataFrame) -> DataFrame:
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as ``(file_path, content, modified_at)``."""
-    return spark.read.format("binaryFile").load(path).select(
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
         F.col("path").alias("file_path"), "content", F.col("modificationTime").alias("modified_at")
     )
 

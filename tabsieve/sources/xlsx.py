@@ -176,7 +176,7 @@ def _members(content: bytes | None) -> list[str] | None:
 
 def read_workbooks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(files, sheets, rows)`` tables for the workbooks under ``path``."""
-    raw = spark.read.format("binaryFile").load(path).select(
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
         F.col("path").alias("file_path"), "content", F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"))
 
