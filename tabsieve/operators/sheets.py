@@ -16,6 +16,7 @@ from ..functions.names import MAX_SHEET_NAME, promoted_names
 from ..functions.predicates import Cond, bound_groups_filter
 from ..functions.text import clean_cell, ztrim
 from ..sources.workbooks import SHEET, cell, data_rows, has_column, pad_cells, position
+from .skew import HOT_ROWS, left_join_hot_right
 
 PLACEHOLDER = "-"
 
@@ -107,15 +108,17 @@ def _side_cells(cells: Column) -> Column:
     return F.when(F.col("_rank") == 1, padded).otherwise(non_key)
 
 
-def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str, how: str = "inner",
+                hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per workbook, its keyed sheets joined on the trimmed key, in sheet order.
 
     ``how`` is 'inner' (rows matched in every keyed sheet) or 'left' (every row
     of the first keyed sheet; a sheet without a match adds NULL row_idx and
     '-' cells). The fold left-joins rank 2, 3, ... onto the running result on
     ``(file_path, key)``; rows of workbooks with fewer keyed sheets pass
-    through unchanged. Each step is one join on the same keys, so the running
-    result keeps its partitioning, and AQE splits a hot key's partition.
+    through unchanged. Each step is one left join on the same keys; a key
+    with more than ``hot_rows`` rows in the joined sheet is salted over
+    several tasks, since AQE splits only the left side of a left join.
     ``heads`` holds every sheet's header, so a keyed sheet without data rows
     still takes part. Output: ``(file_path, row_idxs, names, cells)``.
     """
@@ -144,7 +147,7 @@ def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str,
     for k in range(2, depth + 1):
         step = side.where(F.col("_rank") == k).select(
             "file_path", "_key", F.col("row_idx").alias("_r"), F.col("_cells").alias("_c"))
-        joined = acc.join(step, ["file_path", "_key"], "left")
+        joined = left_join_hot_right(acc, step, ["file_path", "_key"], hot_rows=hot_rows)
         active = F.col("_depth") >= k
         if how == "inner":
             joined = joined.where(~active | F.col("_r").isNotNull())

@@ -40,3 +40,16 @@ def test_positions_equal_sorted_enumeration(spark, rows):
     df = spark.createDataFrame([(p, n) for p, n in rows] or [], "file_path string, line_no bigint")
     got = sorted((r["pos"], r["file_path"], r["line_no"]) for r in with_position(df, ["file_path", "line_no"]).collect())
     assert got == [(i + 1, p, n) for i, (p, n) in enumerate(sorted(rows))]
+
+
+@SETTINGS
+@given(left=st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(0, 5)), max_size=30),
+       right=st.lists(st.tuples(st.sampled_from(["a", "b", "d", None]), st.integers(0, 5)), max_size=40))
+def test_salted_left_join_equals_left_join(spark, left, right):
+    from tabsieve.operators.skew import left_join_hot_right
+
+    lf = spark.createDataFrame(left, "k string, lv int")
+    rf = spark.createDataFrame(right, "k string, rv int")
+    got = sorted(map(repr, left_join_hot_right(lf, rf, ["k"], hot_rows=2, buckets=3).select("k", "lv", "rv").collect()))
+    want = sorted(map(repr, lf.join(rf, ["k"], "left").select("k", "lv", "rv").collect()))
+    assert got == want

@@ -251,3 +251,14 @@ def test_sheet_joins_match_brute_force(spark, data_root, how, scale):
     got = sorted(((r["file_path"], tuple(r["row_idxs"]), tuple(r["names"]), tuple(r["cells"]))
                   for r in fn(spark, folder).collect()), key=repr)
     assert got == _brute_joins(folder, how)
+
+
+def test_salted_sheet_join_matches_plain(spark, data_root):
+    import os
+
+    c = plans.Collection.read(spark, os.path.join(data_root, "sf0.001"))
+    data = sh.filter_rows(c.data(), plans.EXPORT_FILTER)
+    heads = wb.headers(c.usable_rows())
+    plain = sh.join_sheets(data, heads, c.sheets, "id", "left")
+    salted = sh.join_sheets(data, heads, c.sheets, "id", "left", hot_rows=2)
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
