@@ -57,36 +57,40 @@ def left(
     return joined.select(*a.columns, *[F.coalesce(F.col("b_" + c), F.lit("")).alias("b_" + c) for c in fields])
 
 
+def _grams(col: str, n: int) -> F.Column:
+    """All substrings of length ``n`` of ``col`` (none when it is shorter)."""
+    c = F.col(col)
+
+    def gram_at(i):
+        return F.substr(c, i, F.lit(n))
+
+    return F.filter(F.transform(F.sequence(F.lit(1), F.greatest(F.length(c) - F.lit(n) + 1, F.lit(1))), gram_at),
+                    lambda g: F.length(g) == n)
+
+
 def substring_key_pairs(a_keys: DataFrame, b_keys: DataFrame, gram: int = GRAM) -> DataFrame:
     """Pairs ``(_ak, _bk)`` of distinct keys where ``_bk`` is a substring of ``_ak``.
 
-    Each B key is indexed by its first ``min(gram, length)`` characters. Each A
-    key is cut into all its substrings of the indexed lengths, which are
-    equi-joined with the index and confirmed with ``contains``. This is exact,
-    and its cost follows the number of grams rather than rows(A) x rows(B).
+    A B key shorter than ``gram`` is indexed by itself; a longer one by its
+    rarest ``gram``-character substring among all B keys, so keys sharing a
+    common prefix do not pile onto one index entry. Each A key is cut into all
+    its substrings of the indexed lengths, equi-joined with the index and
+    confirmed with ``contains``. Every substring of a contained key is a
+    substring of the container, so this is exact; its cost follows the number
+    of grams rather than rows(A) x rows(B).
     """
-    index = b_keys.select(
-        "_bk",
-        F.substr(F.col("_bk"), F.lit(1), F.lit(gram)).alias("_g"),
-        F.least(F.length("_bk"), F.lit(gram)).alias("_gl"),
-    )
+    long_keys = b_keys.where(F.length("_bk") >= gram)
+    b_grams = long_keys.select("_bk", F.explode(F.array_distinct(_grams("_bk", gram))).alias("_g"))
+    freq = b_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
+    rarest = b_grams.join(freq, "_g").groupBy("_bk").agg(F.min_by("_g", F.struct("_f", "_g")).alias("_g"))
+    short = b_keys.where(F.length("_bk") < gram).select("_bk", F.col("_bk").alias("_g"))
+    index = rarest.select("_bk", "_g").unionByName(short).withColumn("_gl", F.length("_g"))
     lengths = sorted(r[0] for r in index.select("_gl").distinct().collect())
     if not lengths:
         return a_keys.select("_ak", F.lit(None).cast("string").alias("_bk")).limit(0)
-    ak = F.col("_ak")
-
-    def grams_of_length(n: int):
-        def gram_at(i):
-            return F.struct(F.substr(ak, i, F.lit(n)).alias("_g"), F.lit(n).alias("_gl"))
-
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(ak) - F.lit(n) + 1, F.lit(0))), gram_at)
-
-    per_length = [grams_of_length(n) for n in lengths]
-    grams = a_keys.select(
-        "_ak", F.explode(F.array_distinct(F.filter(F.flatten(F.array(*per_length)),
-                                                   lambda s: F.length(s["_g"]) == s["_gl"]))).alias("_s")
-    ).select("_ak", F.col("_s._g").alias("_g"), F.col("_s._gl").alias("_gl"))
-    hits = grams.join(index, ["_g", "_gl"]).where(F.col("_ak").contains(F.col("_bk")))
+    per_length = [_grams("_ak", n) for n in lengths]
+    grams = a_keys.select("_ak", F.explode(F.array_distinct(F.flatten(F.array(*per_length)))).alias("_g"))
+    hits = grams.join(index, "_g").where(F.col("_ak").contains(F.col("_bk")))
     return hits.select("_ak", "_bk").distinct()
 
 

@@ -21,20 +21,29 @@ BLOCK_BITS = 16
 TOP_K_LIMIT = 100_000
 
 
+# Up to this many blocks, their offsets come from one window task; beyond it
+# a distributed prefix sum over range partitions is used.
+WINDOW_BLOCKS = 1_000_000
+
+
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Add a 1-based, gap-free position in ``order``; the last order column is integral.
 
     Rows are grouped into blocks by the leading order columns and the last one
     shifted right, which keeps order. Block sizes are counted with a map-side
-    aggregate, a running sum over the (small) block table gives each block's
-    offset, and rows are numbered inside their block.
+    aggregate and stored as a table in the shared checkpoint folder; a running
+    sum over that table gives each block's offset, and rows are numbered
+    inside their block. No task ever sorts more than one block of data rows.
     """
     *lead, last = order
     keys = [*lead, "_blk"]
     blocked = df.withColumn("_blk", F.shiftright(F.col(last).cast("bigint"), BLOCK_BITS))
-    sizes = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    sizes = _stored(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "block-sizes")
+    if sizes.count() <= WINDOW_BLOCKS:
+        before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    else:
+        offsets = _distributed_offsets(sizes, keys)
     inside = Window.partitionBy(*keys).orderBy(F.col(last))
     numbered = blocked.withColumn("_r", F.row_number().over(inside))
     return (
@@ -44,6 +53,46 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> Dat
     )
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a small derived table to the shared folder and read it back (cuts the lineage)."""
+    from ..session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _distributed_offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Exclusive running sums of ``_n`` in ``keys`` order, without a one-task sort.
+
+    Blocks are range-partitioned and sorted; each partition's local running
+    sums and its partition id are stored; the per-partition totals (one row
+    per partition) give each partition's start.
+    """
+    import pandas as pd
+
+    def local(batches):
+        running = 0
+        for pdf in batches:
+            n = pdf["_n"]
+            yield pdf.assign(_before=running + n.cumsum() - n)
+            running += int(n.sum())
+
+    parts = max(1, sizes.sparkSession.sparkContext.defaultParallelism)
+    ranged = sizes.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
+        .withColumn("_pid", F.spark_partition_id())
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields] + ["_before bigint"])
+    local_sums = _stored(ranged.mapInPandas(local, schema), "block-prefix")
+    totals = sorted((r["_pid"], r["t"]) for r in local_sums.groupBy("_pid").agg(F.sum("_n").alias("t")).collect())
+    starts, acc = [], 0
+    for pid, total in totals:
+        starts.append((pid, acc))
+        acc += int(total)
+    start_df = sizes.sparkSession.createDataFrame(pd.DataFrame(starts, columns=["_pid", "_start"]))
+    return local_sums.join(F.broadcast(start_df), "_pid").select(
+        *keys, (F.col("_start") + F.col("_before")).alias("_off"))
+
+
 def first_rows(df: DataFrame, order: Sequence[str], n: int, name: str = "pos") -> DataFrame:
     """The ``n`` first rows in ``order`` with their 1-based position."""
     return slice_rows(df, order, 0, n, name)
