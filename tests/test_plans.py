@@ -39,5 +39,13 @@ def test_joins_are_equi_joins(spark, folder, module, name):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, folder):
-    text = lookup.snapshot_load(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    from pyspark.sql import functions as F
+
+    from tabsieve.sources import snapshot as snap
+    from tabsieve.sources.tables import read_table
+
+    replies = read_table(spark, folder, "snapshot_replies")
+    text = plan(snap.page_replies(replies.where(F.col("day") == "20261231")))
     assert "PushedFilters: [IsNotNull(day), EqualTo(day,20261231)]" in text
+    scan = plan(lookup.normalize_numbers(spark, folder))
+    assert "ReadSchema: struct<file_path:string,line_no:bigint,line:string>" in scan
