@@ -203,8 +203,18 @@ def _stack_all(coll: wplans.Collection) -> DataFrame:
                        sh.aligned_cells(F.col("names")).alias("cells"))
 
 
-def run_merge_workbooks(coll: wplans.Collection, out_dir: str, file_name: str = "merged.xlsx") -> dict:
-    """Merge every usable sheet, cleaned, into one workbook; returns manifest, skips and a sheet check."""
+def run_merge_workbooks(coll: wplans.Collection, out_dir: str, file_name: str = "merged.xlsx",
+                        sheet_filter: tuple[str, str] | None = None) -> dict:
+    """Merge usable sheets, cleaned, into one workbook; returns manifest, skips and a sheet check.
+
+    ``sheet_filter`` is ``(test, keyword)`` with a test of ``eq``, ``ne``,
+    ``contains``, ``not_contains``, ``startswith`` or ``endswith`` on the
+    stored sheet name; an empty keyword or unknown test keeps every sheet.
+    """
+    if sheet_filter is not None:
+        op, keyword = sheet_filter
+        coll = wplans.Collection(coll.files, coll.sheets.where(wplans.name_test(F.col("sheet_name"), op, keyword)),
+                                 coll.rows)
     usable = coll.usable()
     cleaned = sh.clean_sheets(wb.rows_of(coll.rows, usable))
     names = wplans.merge_names(usable)
@@ -239,3 +249,20 @@ def run_split_sheets(coll: wplans.Collection, out_dir: str) -> dict:
     written = write_workbooks(head_rows.unionByName(body), out_dir).collect()
     skipped = [r.asDict() for r in usable.join(heads, ["file_path", "sheet_idx"], "left_anti").collect()]
     return {"written": [r.asDict() for r in written], "skipped_empty": skipped}
+
+
+def run_stack_across(coll: wplans.Collection, out_dir: str, sheet_name: str = wplans.STACK_SHEET,
+                     file_name: str = "stacked.xlsx") -> list:
+    """The same-named sheet of every workbook consolidated into one sheet, with its source file."""
+    stacked = wplans.stack_from(coll, sheet_name)
+    names = stacked.select("names").first()
+    header = ["file_path", *(names["names"] if names else [])]
+    body = stacked.select(F.struct(F.lit(1).alias("h"), "file_path", "sheet_idx", "row_idx").alias("_o"),
+                          F.concat(F.array(F.col("file_path")), F.col("cells")).alias("cells"))
+    head = coll.rows.sparkSession.createDataFrame([(header,)], "cells array<string>").select(
+        F.struct(F.lit(0).alias("h"), F.lit(None).cast("string").alias("file_path"),
+                 F.lit(None).cast("int").alias("sheet_idx"), F.lit(None).cast("bigint").alias("row_idx")).alias("_o"),
+        "cells")
+    table = head.unionByName(body).select(F.lit(file_name).alias("target"), F.lit(sheet_name).alias("sheet_name"),
+                                          F.lit(0).alias("sheet_idx"), F.col("_o").alias("row_idx"), "cells")
+    return write_workbooks(table, out_dir).collect()

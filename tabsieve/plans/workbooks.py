@@ -301,8 +301,16 @@ def sheets_sharing_no_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stack_sheets_across_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    c = Collection.read(spark, folder)
-    chosen = c.usable().where(F.col("sheet_name") == STACK_SHEET)
+    return stack_from(Collection.read(spark, folder), STACK_SHEET)
+
+
+def stack_from(c: Collection, sheet_name: str) -> DataFrame:
+    """Usable sheets named exactly ``sheet_name``, stacked on the union of their columns.
+
+    The union of names is small (distinct header names), so it is gathered
+    once and attached to every row as a literal.
+    """
+    chosen = c.usable().where(F.col("sheet_name") == sheet_name)
     rows = wb.rows_of(c.rows, chosen)
     heads = wb.headers(rows)
     union = sh.union_names(heads.withColumn("_all", F.lit(1)), ["_all"]).first()

@@ -242,6 +242,39 @@ SELECT file_path, sheet_idx, standard, reject_merged, reject_irregular, reject_s
 FROM p2
 """
 
+SPLIT_SHEETS = f"""
+WITH {BASE}, {_clean('ur')},
+h AS (SELECT file_path, sheet_idx, cells FROM cleaned
+      QUALIFY row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) = 1),
+e AS (SELECT file_path, sheet_idx, p,
+             CASE WHEN cells[p] = '' THEN 'col_' || CAST(p AS VARCHAR) ELSE cells[p] END AS n
+      FROM h, range(1, len(cells) + 1) r(p)),
+k AS (SELECT *, row_number() OVER (PARTITION BY file_path, sheet_idx, n ORDER BY p) - 1 AS k FROM e),
+names AS (SELECT file_path, sheet_idx, list(CASE WHEN k > 0 THEN n || '_' || CAST(k AS VARCHAR) ELSE n END ORDER BY p)
+                 AS header FROM k GROUP BY ALL),
+counts AS (SELECT file_path, sheet_idx, count(*) - 1 AS data_rows FROM cleaned GROUP BY ALL)
+SELECT u.file_path, u.sheet_idx,
+       regexp_replace(regexp_extract(u.file_path, '([^/]*)$', 1), '\.[^.]*$', '') || '-' || u.sheet_name || '.xlsx'
+         AS out_name,
+       coalesce(names.header, []) AS header, coalesce(counts.data_rows, 0) AS data_rows
+FROM usable u LEFT JOIN names USING (file_path, sheet_idx) LEFT JOIN counts USING (file_path, sheet_idx)
+"""
+
+STACK_SHEETS_ACROSS_WORKBOOKS = f"""
+WITH {BASE},
+dh AS (SELECT h.* FROM hdr h JOIN usable u USING (file_path, sheet_idx) WHERE u.sheet_name = 'data'),
+dd AS (SELECT d.* FROM data d JOIN usable u USING (file_path, sheet_idx) WHERE u.sheet_name = 'data'),
+e AS (SELECT file_path, sheet_idx, p, header[p] AS n FROM dh, range(1, len(header) + 1) r(p) WHERE header[p] IS NOT NULL),
+f AS (SELECT n, min((file_path, sheet_idx, p)) AS fa FROM e GROUP BY ALL),
+names AS (SELECT coalesce(list(n ORDER BY fa), []) AS names FROM f),
+k AS (SELECT * FROM dd QUALIFY row_number() OVER (PARTITION BY file_path, sheet_idx,
+      list_transform(range(1, greatest(len(header), len(cells)) + 1), lambda i: cells[i]) ORDER BY row_idx) = 1)
+SELECT k.file_path, k.sheet_idx, k.row_idx, names.names,
+       list_transform(names.names, lambda x: CASE WHEN coalesce(list_position(k.header, x), 0) > 0
+                                             THEN k.cells[list_position(k.header, x)] ELSE '-' END) AS cells
+FROM k, names
+"""
+
 ORACLES = {
     "workbook_catalog": WORKBOOK_CATALOG,
     "catalog_summary": CATALOG_SUMMARY,
@@ -264,4 +297,6 @@ ORACLES = {
     "sheets_concat_all": SHEETS_CONCAT_ALL,
     "sheets_concat_common": SHEETS_CONCAT_COMMON,
     "sheet_shape_check": SHEET_SHAPE_CHECK,
+    "split_sheets": SPLIT_SHEETS,
+    "stack_sheets_across_workbooks": STACK_SHEETS_ACROSS_WORKBOOKS,
 }

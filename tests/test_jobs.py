@@ -131,3 +131,18 @@ def test_line_edit_job(spark, data_root):
     n = jobs.run_line_edits(lines, out, EXPORT_CHAIN)
     got = read_parts(out)
     assert n == len(got) and got[0].startswith("1<")
+
+
+def test_merge_with_sheet_name_filter(spark, coll):
+    out = tempfile.mkdtemp(prefix="merge-f-")
+    result = jobs.run_merge_workbooks(coll, out, sheet_filter=("eq", "data"))
+    assert result["manifest"] and result["sheets"] == sum(1 for m in result["manifest"] if m["status"] == "merged")
+
+
+def test_stack_across_job(spark, coll):
+    out = tempfile.mkdtemp(prefix="stack-")
+    written = jobs.run_stack_across(coll, out)
+    _files, _sheets, rows = read_workbooks(spark, out)
+    assert rows.count() == written[0]["rows"]
+    first = rows.orderBy("row_idx").first()
+    assert first["cells"][0] == "file_path"
