@@ -140,6 +140,12 @@ def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str,
         F.transform("_parts", lambda s: F.size(s["_names"])).alias("_widths"),
     )
     depth = books.agg(F.max("_depth")).first()[0] or 0
+    hot_by_rank: dict[int, list[tuple]] = {}
+    if depth > 1:
+        counts = side.where(F.col("_rank") > 1).groupBy("_rank", "file_path", "_key") \
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
+        for r in counts.collect():
+            hot_by_rank.setdefault(r["_rank"], []).append((r["file_path"], r["_key"]))
     acc = side.where(F.col("_rank") == 1).join(books, "file_path").select(
         "file_path", "_key", "_depth", "_widths", "names",
         F.array(F.col("row_idx")).alias("row_idxs"), F.col("_cells").alias("cells"),
@@ -147,7 +153,7 @@ def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str,
     for k in range(2, depth + 1):
         step = side.where(F.col("_rank") == k).select(
             "file_path", "_key", F.col("row_idx").alias("_r"), F.col("_cells").alias("_c"))
-        joined = left_join_hot_right(acc, step, ["file_path", "_key"], hot_rows=hot_rows)
+        joined = left_join_hot_right(acc, step, ["file_path", "_key"], hot=hot_by_rank.get(k, []))
         active = F.col("_depth") >= k
         if how == "inner":
             joined = joined.where(~active | F.col("_r").isNotNull())

@@ -34,10 +34,15 @@ def _is_hot(keys: Sequence[str], hot: list[tuple]) -> F.Column:
 
 
 def left_join_hot_right(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                        hot_rows: int = HOT_ROWS, buckets: int = BUCKETS) -> DataFrame:
-    """``left.join(right, keys, "left")`` with hot right keys salted over ``buckets`` tasks."""
+                        hot_rows: int = HOT_ROWS, buckets: int = BUCKETS,
+                        hot: list[tuple] | None = None) -> DataFrame:
+    """``left.join(right, keys, "left")`` with hot right keys salted over ``buckets`` tasks.
+
+    ``hot`` may give the hot keys when the caller counted them already.
+    """
     keys = list(keys)
-    hot = hot_keys(right, keys, hot_rows)
+    if hot is None:
+        hot = hot_keys(right, keys, hot_rows)
     if not hot:
         return left.join(right, keys, "left")
     is_hot = F.coalesce(_is_hot(keys, hot), F.lit(False))

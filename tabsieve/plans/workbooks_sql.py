@@ -254,7 +254,7 @@ names AS (SELECT file_path, sheet_idx, list(CASE WHEN k > 0 THEN n || '_' || CAS
                  AS header FROM k GROUP BY ALL),
 counts AS (SELECT file_path, sheet_idx, count(*) - 1 AS data_rows FROM cleaned GROUP BY ALL)
 SELECT u.file_path, u.sheet_idx,
-       regexp_replace(regexp_extract(u.file_path, '([^/]*)$', 1), '\.[^.]*$', '') || '-' || u.sheet_name || '.xlsx'
+       regexp_replace(regexp_extract(u.file_path, '([^/]*)$', 1), '\\.[^.]*$', '') || '-' || u.sheet_name || '.xlsx'
          AS out_name,
        coalesce(names.header, []) AS header, coalesce(counts.data_rows, 0) AS data_rows
 FROM usable u LEFT JOIN names USING (file_path, sheet_idx) LEFT JOIN counts USING (file_path, sheet_idx)
