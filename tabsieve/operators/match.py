@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored_table
 from .clean import first_per_key
 
 ORDER = ("file_path", "line_no")
@@ -84,7 +85,8 @@ def substring_key_pairs(a_keys: DataFrame, b_keys: DataFrame, gram: int = GRAM)
     freq = b_grams.groupBy("_g").agg(F.count(F.lit(1)).alias("_f"))
     rarest = b_grams.join(freq, "_g").groupBy("_bk").agg(F.min_by("_g", F.struct("_f", "_g")).alias("_g"))
     short = b_keys.where(F.length("_bk") < gram).select("_bk", F.col("_bk").alias("_g"))
-    index = rarest.select("_bk", "_g").unionByName(short).withColumn("_gl", F.length("_g"))
+    index = stored_table(rarest.select("_bk", "_g").unionByName(short).withColumn("_gl", F.length("_g")),
+                         "substring-index")
     lengths = sorted(r[0] for r in index.select("_gl").distinct().collect())
     if not lengths:
         return a_keys.select("_ak", F.lit(None).cast("string").alias("_bk")).limit(0)

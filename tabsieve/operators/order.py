@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored_table
+
 # Rows per numbering block; a block is numbered inside one task, so this
 # bounds the work any single task does however large one file is.
 BLOCK_BITS = 16
@@ -27,6 +29,10 @@ WINDOW_BLOCKS = 1_000_000
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
+    return positions_and_total(df, order, name)[0]
+
+
+def positions_and_total(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[DataFrame, int]:
     """Add a 1-based, gap-free position in ``order``; the last order column is integral.
 
     Rows are grouped into blocks by the leading order columns and the last one
@@ -38,28 +44,21 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> Dat
     *lead, last = order
     keys = [*lead, "_blk"]
     blocked = df.withColumn("_blk", F.shiftright(F.col(last).cast("bigint"), BLOCK_BITS))
-    sizes = _stored(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "block-sizes")
-    if sizes.count() <= WINDOW_BLOCKS:
+    sizes = stored_table(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "block-sizes")
+    stats = sizes.agg(F.count(F.lit(1)).alias("blocks"), F.sum("_n").alias("rows")).first()
+    if stats["blocks"] <= WINDOW_BLOCKS:
         before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
         offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     else:
         offsets = _distributed_offsets(sizes, keys)
     inside = Window.partitionBy(*keys).orderBy(F.col(last))
     numbered = blocked.withColumn("_r", F.row_number().over(inside))
-    return (
+    out = (
         numbered.join(offsets, keys)
         .withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint"))
         .drop("_blk", "_off", "_r")
     )
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a small derived table to the shared folder and read it back (cuts the lineage)."""
-    from ..session import fresh_dir
-
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return out, int(stats["rows"] or 0)
 
 
 def _distributed_offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
@@ -82,7 +81,7 @@ def _distributed_offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
     ranged = sizes.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
         .withColumn("_pid", F.spark_partition_id())
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields] + ["_before bigint"])
-    local_sums = _stored(ranged.mapInPandas(local, schema), "block-prefix")
+    local_sums = stored_table(ranged.mapInPandas(local, schema), "block-prefix")
     totals = sorted((r["_pid"], r["t"]) for r in local_sums.groupBy("_pid").agg(F.sum("_n").alias("t")).collect())
     starts, acc = [], 0
     for pid, total in totals:

@@ -16,6 +16,7 @@ from ..functions.names import MAX_SHEET_NAME, promoted_names
 from ..functions.predicates import Cond, bound_groups_filter
 from ..functions.text import clean_cell, ztrim
 from ..sources.workbooks import SHEET, cell, data_rows, has_column, pad_cells, position
+from ..session import stored_table
 from .skew import HOT_ROWS, left_join_hot_right
 
 PLACEHOLDER = "-"
@@ -125,12 +126,13 @@ def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str,
     if how not in ("inner", "left"):
         raise ValueError("how is 'inner' or 'left'")
     meta = keyed_sheets(heads, sheets, key)
-    meta = meta.select(*SHEET, "_rank", "_kpos", "header", "sheet_name", _side_names(meta).alias("_names"))
-    side = data.select(*SHEET, "row_idx", "cells").join(meta, SHEET).select(
+    meta = stored_table(meta.select(*SHEET, "_rank", "_kpos", "header", "sheet_name",
+                                    _side_names(meta).alias("_names")), "keyed-sheets")
+    side = stored_table(data.select(*SHEET, "row_idx", "cells").join(meta, SHEET).select(
         "file_path", "_rank", "row_idx",
         ztrim(F.get(F.col("cells"), F.col("_kpos") - 1)).alias("_key"),
         _side_cells(F.col("cells")).alias("_cells"),
-    )
+    ), "keyed-rows")
     books = meta.groupBy("file_path").agg(
         F.max("_rank").alias("_depth"),
         F.array_sort(F.collect_list(F.struct("_rank", "_names"))).alias("_parts"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import compare as cmp
 from ..operators import edit, match
-from ..operators.order import first_rows, slice_rows as window_rows, with_position
+from ..operators.order import first_rows, positions_and_total, slice_rows as window_rows, with_position
 from ..sources.lines import (
     ORDER,
     clean_lines,
@@ -145,22 +145,25 @@ def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return first_per_key(m, ["c0"], ORDER, LIST_COLUMNS)
 
 
-def _parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
-    if rows_per_part < 1:
+def _parts(rows: DataFrame, size: int | None = None, parts: int | None = None) -> DataFrame:
+    """Consecutive parts of ``size`` rows, or of ``ceil(total / parts)`` rows."""
+    numbered, total = positions_and_total(rows, ORDER, "_k")
+    if size is None:
+        size = rows_per_part(total, parts or 1)
+    if size < 1:
         raise ValueError("rows per part must be at least 1")
-    numbered = with_position(rows, ORDER, "_k")
-    part = F.floor((F.col("_k") - 1) / rows_per_part) + 1
+    part = F.floor((F.col("_k") - 1) / size) + 1
     text = F.concat_ws("&&", *[F.col(c) for c in field_names(MEMBER_FIELDS)])
     return numbered.select(
         part.cast("int").alias("part"),
-        (F.col("_k") - (part - 1) * rows_per_part).cast("bigint").alias("part_row"),
+        (F.col("_k") - (part - 1) * size).cast("bigint").alias("part_row"),
         *ORDER,
         text.alias("text"),
     )
 
 
 def list_split_by_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _parts(members(spark, folder), 1000)
+    return _parts(members(spark, folder), size=1000)
 
 
 def rows_per_part(total: int, parts: int) -> int:
@@ -170,8 +173,7 @@ def rows_per_part(total: int, parts: int) -> int:
 
 
 def list_split_into_parts(spark: SparkSession, folder: str) -> DataFrame:
-    rows = members(spark, folder)
-    return _parts(rows, rows_per_part(rows.count(), 7))
+    return _parts(members(spark, folder), parts=7)
 
 
 # ---- matching ---------------------------------------------------------------

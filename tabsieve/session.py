@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
@@ -72,3 +72,15 @@ def is_local(path: str) -> bool:
 
 def ensure_local_dir(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used for derived tables that several later steps read: they are computed
+    once, and the lineage is cut, so a lost executor re-reads the table
+    instead of recomputing everything before it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
