@@ -1,6 +1,6 @@
 """Matching two cleaned lists by key: exact and substring, as semi, anti, inner and left joins.
 
-A is the list being matched, B the reference list. Blank B keys are dropped
+A is the list being matched, B the list matched against. Blank B keys are dropped
 first, so a blank A key never matches. Results keep A's ``(file_path, line_no)``
 so a sink can restore A's order.
 """

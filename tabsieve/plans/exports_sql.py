@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the export jobs."""
+"""DuckDB SQL stating the expected results for the export jobs."""
 
 from __future__ import annotations
 
@@ -11,4 +11,4 @@ UNION ALL
 SELECT 1 + row_number() OVER (ORDER BY file_path, line_no), concat_ws('|', c0, c1, c2, c3, c4) FROM a
 """
 
-ORACLES = {"list_export_delimited": LIST_EXPORT_DELIMITED}
+EXPECTED_SQL = {"list_export_delimited": LIST_EXPORT_DELIMITED}

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the list jobs, over tables registered under their names.
+"""DuckDB SQL stating the expected results for the list jobs, over tables registered under their names.
 
 Each constant states what the job of the same name returns, by window
 functions and set operations rather than the jobs' own method.
@@ -156,7 +156,7 @@ WITH {A}, {B_PRIOR}, u AS (SELECT 'a' AS side, * FROM a UNION ALL SELECT 'b', *
 SELECT side, {COLS} FROM u QUALIFY row_number() OVER (PARTITION BY c0, c1, c2, c3, c4 ORDER BY side, file_path, line_no) = 1
 """
 
-ORACLES = {
+EXPECTED_SQL = {
     "scan_lines": SCAN_LINES,
     "load_stats": LOAD_STATS,
     "count_substring": COUNT_SUBSTRING,

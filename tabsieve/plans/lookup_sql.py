@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the number lookup jobs."""
+"""DuckDB SQL stating the expected results for the number lookup jobs."""
 
 from __future__ import annotations
 
@@ -95,7 +95,7 @@ SELECT count(*) AS input_lines, count(number) AS valid_numbers, count(number) -
 FROM lines
 """
 
-ORACLES = {
+EXPECTED_SQL = {
     "normalize_numbers": NORMALIZE_NUMBERS,
     "salted_tokens": SALTED_TOKENS,
     "unpack_records": UNPACK_RECORDS,

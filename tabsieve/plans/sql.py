@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare the jobs with."""
+"""Shared pieces of the DuckDB SQL stating the expected results that the tests compare the jobs with."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the workbook jobs."""
+"""DuckDB SQL stating the expected results for the workbook jobs."""
 
 from __future__ import annotations
 
@@ -275,7 +275,7 @@ SELECT k.file_path, k.sheet_idx, k.row_idx, names.names,
 FROM k, names
 """
 
-ORACLES = {
+EXPECTED_SQL = {
     "workbook_catalog": WORKBOOK_CATALOG,
     "catalog_summary": CATALOG_SUMMARY,
     "filter_sheet_names": FILTER_SHEET_NAMES,

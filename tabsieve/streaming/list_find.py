@@ -1,8 +1,8 @@
-"""Matching a list that arrives as a stream of files against a fixed reference list.
+"""Matching a list that arrives as a stream of files against a fixed watch list.
 
 Files land in an inbox folder in list order; each holds ``(file_path,
 line_no, line)`` rows. Rows are split and trimmed as they arrive, semi-joined
-to the reference keys, and a row identical to one seen in an earlier line is
+to the watch keys, and a row identical to one seen in an earlier line is
 dropped however many files later it comes. Identical rows share their key, so
 filtering by key first leaves the same first occurrences and keeps the state
 to matching rows only. Results append to a Parquet table; the checkpoint lets
@@ -37,10 +37,10 @@ def _first_seen(width: int):
     return run
 
 
-def matching_stream(stream: DataFrame, reference: DataFrame, width: int, sep: str = DEFAULT_SEP) -> DataFrame:
-    """First occurrences of arriving rows whose ``c0`` is a non-blank reference key."""
+def matching_stream(stream: DataFrame, watch: DataFrame, width: int, sep: str = DEFAULT_SEP) -> DataFrame:
+    """First occurrences of arriving rows whose ``c0`` is a non-blank watch key."""
     rows = trimmed_fields(stream, width, sep)
-    keys = reference.where(F.col("c0") != "").select(F.col("c0").alias("_bk")).distinct()
+    keys = watch.where(F.col("c0") != "").select(F.col("c0").alias("_bk")).distinct()
     matched = rows.join(keys, F.col("c0") == F.col("_bk"), "left_semi")
     out_schema = ", ".join(["file_path string", "line_no bigint", *[f"{c} string" for c in field_names(width)]])
     return matched.groupBy(*field_names(width)).applyInPandasWithState(
@@ -48,13 +48,13 @@ def matching_stream(stream: DataFrame, reference: DataFrame, width: int, sep: st
     )
 
 
-def run_stream_list_find(spark: SparkSession, inbox: str, reference: DataFrame, out_dir: str, checkpoint: str,
+def run_stream_list_find(spark: SparkSession, inbox: str, watch: DataFrame, out_dir: str, checkpoint: str,
                          width: int = 5, sep: str = DEFAULT_SEP, files_per_batch: int = 1,
                          until_done: bool = True):
     """Start (and with ``until_done`` finish) the stream from ``inbox`` into ``out_dir``."""
     stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(inbox))
-    writer = (matching_stream(stream, reference, width, sep).writeStream.format("parquet")
+    writer = (matching_stream(stream, watch, width, sep).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     if until_done:
         query = writer.trigger(availableNow=True).start()

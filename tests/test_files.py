@@ -10,6 +10,7 @@ from tabsieve.sources import raw_files as rf
 
 TEXT = "甲&&乙\n丙&&丁"
 
+# Made-up files for the test, including deliberately broken bytes.
 FILES = [
     ("/in/utf8.txt", TEXT.encode("utf-8")),
     ("/in/bom.txt", codecs.BOM_UTF8 + TEXT.encode("utf-8")),
