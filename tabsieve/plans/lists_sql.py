@@ -34,6 +34,10 @@ FILTER_LINES = f"WITH {LINES} SELECT file_path, line_no, line FROM l WHERE conta
 
 REPLACE_TEXT = f"WITH {LINES} SELECT file_path, line_no, replace(line, '&&', ', ') AS line FROM l"
 
+TO_UPPER = f"WITH {LINES} SELECT file_path, line_no, upper(line) AS line FROM l"
+
+TO_LOWER = f"WITH {LINES} SELECT file_path, line_no, lower(line) AS line FROM l"
+
 ADD_AFFIXES = f"WITH {LINES} SELECT file_path, line_no, '[' || line || ']' AS line FROM l"
 
 ADD_SERIAL = f"""
@@ -163,6 +167,8 @@ EXPECTED_SQL = {
     "filter_lines": FILTER_LINES,
     "replace_text": REPLACE_TEXT,
     "add_affixes": ADD_AFFIXES,
+    "to_upper": TO_UPPER,
+    "to_lower": TO_LOWER,
     "add_serial": ADD_SERIAL,
     "line_edit_export": LINE_EDIT_EXPORT,
     "preview_rows": PREVIEW_ROWS,

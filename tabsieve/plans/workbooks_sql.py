@@ -275,6 +275,28 @@ SELECT k.file_path, k.sheet_idx, k.row_idx, names.names,
 FROM k, names
 """
 
+_WS = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
+_STRIPPED = f"regexp_replace(sheet_name, '^{_WS}+|{_WS}+$', '', 'g')"
+_CLEANED = f"regexp_replace(translate({_STRIPPED}, '\\/:*?[]', '________'), '^''+|''+$', '', 'g')"
+
+SANITIZE_SHEET_NAMES = f"""
+WITH s AS (SELECT file_path, sheet_idx, sheet_name, {_CLEANED} AS c FROM workbook_sheets),
+r AS (SELECT *, CASE WHEN c = '历史记录' OR lower(c) = 'history' THEN '_' || c ELSE c END AS c2 FROM s)
+SELECT file_path, sheet_idx,
+       CASE WHEN sheet_name IS NULL OR {_STRIPPED} = '' OR substr(c2, 1, 31) = '' THEN 'Sheet'
+            ELSE substr(c2, 1, 31) END AS safe_name
+FROM r
+"""
+
+SHEETS_SHARING_NO_COLUMN = f"""
+WITH {BASE}, {_MULTI},
+ns AS (SELECT file_path, count(*) AS n FROM mh GROUP BY ALL),
+e AS (SELECT DISTINCT file_path, sheet_idx, header[p] AS n FROM mh, range(1, len(header) + 1) r(p)
+      WHERE header[p] IS NOT NULL),
+c AS (SELECT file_path, n, count(*) AS cnt FROM e GROUP BY ALL)
+SELECT file_path FROM ns WHERE file_path NOT IN (SELECT c.file_path FROM c JOIN ns USING (file_path) WHERE c.cnt = ns.n)
+"""
+
 EXPECTED_SQL = {
     "workbook_catalog": WORKBOOK_CATALOG,
     "catalog_summary": CATALOG_SUMMARY,
@@ -299,4 +321,6 @@ EXPECTED_SQL = {
     "sheet_shape_check": SHEET_SHAPE_CHECK,
     "split_sheets": SPLIT_SHEETS,
     "stack_sheets_across_workbooks": STACK_SHEETS_ACROSS_WORKBOOKS,
+    "sanitize_sheet_names": SANITIZE_SHEET_NAMES,
+    "sheets_sharing_no_column": SHEETS_SHARING_NO_COLUMN,
 }
