@@ -42,7 +42,11 @@ class Collection:
         return wb.usable_sheets(self.files, self.sheets, self.rows)
 
     def usable_rows(self) -> DataFrame:
-        return wb.rows_of(self.rows, self.usable())
+        """Rows of usable sheets: a sheet with stored rows is non-empty by definition, so only
+        the file status and merged cells need checking, with no extra pass over the rows."""
+        ok = wb.file_status(self.files).where(F.col("status") == "ok").select("file_path")
+        plain = self.sheets.where(F.coalesce(F.size("merged"), F.lit(0)) == 0).join(ok, "file_path", "left_semi")
+        return wb.rows_of(self.rows, plain)
 
     def data(self) -> DataFrame:
         """Data rows of usable sheets, each with its sheet's header."""
