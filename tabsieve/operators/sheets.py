@@ -17,6 +17,7 @@ from ..functions.predicates import Cond, bound_groups_filter
 from ..functions.text import clean_cell, ztrim
 from ..sources.workbooks import SHEET, cell, data_rows, has_column, pad_cells, position
 from ..session import stored_table
+from .order import with_position
 from .skew import HOT_ROWS, left_join_hot_right
 
 PLACEHOLDER = "-"
@@ -269,16 +270,41 @@ def clash_group(safe: Column) -> Column:
     return F.when(F.length(safe) >= 2, F.substr(safe, F.lit(1), F.lit(2))).otherwise(F.concat(safe, F.lit("(")))
 
 
+def _suffixed(safe: Column, n: Column) -> Column:
+    suffix = F.concat(F.lit("("), n.cast("string"), F.lit(")"))
+    return F.concat(F.substr(safe, F.lit(1), F.lit(MAX_SHEET_NAME) - F.length(suffix)), suffix)
+
+
 def unique_names(named: DataFrame, per_file: bool = False) -> DataFrame:
     """``(file_path, sheet_idx, target_name)`` from ``safe``: clashes get (2), (3)... within 31 chars.
 
     A sheet takes its safe name unless an earlier sheet took it, else the first
-    free ``safe(n)``. Every candidate keeps the safe name's first two
-    characters, so only names sharing them can clash; each such group is
-    named in order by one task. With ``per_file`` names are unique within each
-    file instead of across all of them.
+    free ``safe(n)``. The k-th sheet of a safe name gets ``safe`` for k = 1 and
+    ``safe(k)`` after; that equals the sequential rule whenever no proposed
+    name repeats and no ``safe(k)`` is another sheet's safe name, which two
+    aggregates check. Ranks come from distributed positions, so no name is
+    ranked in one task. Only if a check fails are names given in order inside
+    groups sharing the safe name's first two characters (every candidate keeps
+    them, so only such names can clash). With ``per_file`` names are unique
+    within each file instead of across all of them.
     """
-    grouped = named.select("file_path", "sheet_idx", "safe", clash_group(F.col("safe")).alias("_g"))
+    base = named.select("file_path", "sheet_idx", "safe")
+    order = ["_scope", "safe", "file_path", "sheet_idx"]
+    scoped = base.withColumn("_scope", F.col("file_path") if per_file else F.lit(""))
+    ranked = with_position(scoped, order, "_g")
+    firsts = ranked.groupBy("_scope", "safe").agg(F.min("_g").alias("_f"))
+    k = F.col("_g") - F.col("_f") + 1
+    proposed = ranked.join(firsts, ["_scope", "safe"]).select(
+        "_scope", "file_path", "sheet_idx", "safe", k.alias("_k"),
+        F.when(k == 1, F.col("safe")).otherwise(_suffixed(F.col("safe"), k)).alias("target_name"),
+    )
+    proposed = stored_table(proposed, "sheet-names")
+    repeats = proposed.groupBy("_scope", "target_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    safes = proposed.select("_scope", F.col("safe").alias("target_name")).distinct()
+    taken = proposed.where(F.col("_k") > 1).select("_scope", "target_name").join(safes, ["_scope", "target_name"])
+    if repeats.isEmpty() and taken.isEmpty():
+        return proposed.select("file_path", "sheet_idx", "target_name")
+    grouped = base.select("file_path", "sheet_idx", "safe", clash_group(F.col("safe")).alias("_g"))
     keys = ["file_path", "_g"] if per_file else ["_g"]
     return grouped.groupBy(*keys).applyInPandas(
         lambda pdf: assign_unique(pdf), "file_path string, sheet_idx int, target_name string"

@@ -262,3 +262,18 @@ def test_salted_sheet_join_matches_plain(spark, data_root):
     plain = sh.join_sheets(data, heads, c.sheets, "id", "left")
     salted = sh.join_sheets(data, heads, c.sheets, "id", "left", hot_rows=2)
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, salted.collect()))
+
+
+def test_unique_names_closed_form_without_clashes(spark):
+    safes = ["jan", "feb", "jan", "x" * 31, "jan", "feb"]
+    rows = [(f"/f{i:02d}.xlsx", 0, s) for i, s in enumerate(safes)]
+    df = spark.createDataFrame(rows, "file_path string, sheet_idx int, safe string")
+    got = [r["target_name"] for r in sh.unique_names(df).orderBy("file_path").collect()]
+    assert got == brute_unique(safes) == ["jan", "feb", "jan(2)", "x" * 31, "jan(3)", "feb(2)"]
+
+
+def test_unique_names_per_file(spark):
+    rows = [("/a.xlsx", 0, "s"), ("/a.xlsx", 1, "s"), ("/b.xlsx", 0, "s")]
+    df = spark.createDataFrame(rows, "file_path string, sheet_idx int, safe string")
+    got = sorted(tuple(r) for r in sh.unique_names(df, per_file=True).collect())
+    assert got == [("/a.xlsx", 0, "s"), ("/a.xlsx", 1, "s(2)"), ("/b.xlsx", 0, "s")]
