@@ -33,6 +33,9 @@ def compare(
 ) -> DataFrame:
     """Rows labelled by ``status``: A's surviving rows 'a_only'/'both', B's others 'b_only'.
 
+    The inputs need not be deduplicated: the first row of a key is the first
+    of its identical copies anyway.
+
     ``b_keys`` pair with ``a_keys`` in order. With ``drop_blank_key`` (single
     column keys), rows whose key is '' are left out on both sides.
     """
@@ -70,7 +73,10 @@ def status_counts(labelled: DataFrame) -> DataFrame:
 
 
 def union_distinct(a: DataFrame, b: DataFrame, fields: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
-    """A then B, keeping the first of identical rows; ``side`` tells which list it came from."""
+    """A then B, keeping the first of identical rows; ``side`` tells which list it came from.
+
+    The inputs need not be deduplicated first.
+    """
     fields = list(fields)
     sa = a.select(F.lit("a").alias("side"), *order, *fields)
     sb = b.select(F.lit("b").alias("side"), *order, *fields)

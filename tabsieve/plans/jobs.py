@@ -24,7 +24,7 @@ from ..sinks.xlsx import write_workbooks
 from ..sources import raw_files as rf
 from ..sources import snapshot as snap
 from ..sources import workbooks as wb
-from ..sources.lines import ORDER, clean_lines, clean_list, field_names
+from ..sources.lines import ORDER, clean_lines, clean_list, field_names, trimmed_fields
 from . import workbooks as wplans
 from .lists import COMPARE_MODES, rows_per_part
 
@@ -62,8 +62,8 @@ def run_match(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, how: str,
 def run_compare(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, mode: str, width: int = 5,
                 sep: str = "&&") -> dict[str, int]:
     """Three-way comparison written as ``status=a_only|both|b_only`` folders; returns their sizes."""
-    a = clean_list(a_lines, width, sep)
-    b = clean_list(b_lines, width, sep)
+    a = trimmed_fields(a_lines, width, sep)
+    b = trimmed_fields(b_lines, width, sep)
     labelled = cmp.compare(a, b, **COMPARE_MODES[mode])
     text = delimited_text(field_names(width), sep)
     write_lines(labelled.select("status", *ORDER, text.alias("text")), out_dir, ORDER, bom=False,
@@ -76,8 +76,8 @@ def run_union(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, a_width: int
               sep: str = "&&") -> int:
     """Stack two lists of equal width, first occurrences only, A's rows first."""
     cmp.check_same_width(field_names(a_width), field_names(b_width))
-    a = clean_list(a_lines, a_width, sep)
-    b = clean_list(b_lines, b_width, sep)
+    a = trimmed_fields(a_lines, a_width, sep)
+    b = trimmed_fields(b_lines, b_width, sep)
     fields = field_names(a_width)
     out = cmp.union_distinct(a, b, fields)
     return write_lines(out.select("side", *ORDER, delimited_text(fields, sep).alias("text")), out_dir,

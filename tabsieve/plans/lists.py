@@ -48,6 +48,21 @@ def watch(spark: SparkSession, folder: str) -> DataFrame:
     return clean_list(_lines(spark, folder, "watch_lines"), WATCH_FIELDS)
 
 
+# Trimmed rows with repeats kept. The first row of a key, or of the union of two
+# lists, is always the first of its identical copies, so jobs that keep first
+# rows read these and skip one shuffle per list.
+def members_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return trimmed_fields(_lines(spark, folder, "member_lines"), MEMBER_FIELDS)
+
+
+def prior_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return trimmed_fields(_lines(spark, folder, "prior_lines"), MEMBER_FIELDS)
+
+
+def watch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return trimmed_fields(_lines(spark, folder, "watch_lines"), WATCH_FIELDS)
+
+
 def member_lines_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_lines(_lines(spark, folder, "member_lines"))
 
@@ -141,7 +156,7 @@ def row_ordinal(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.clean import first_per_key
 
-    m = members(spark, folder).where(F.col("c0") != "")
+    m = members_rows(spark, folder).where(F.col("c0") != "")
     return first_per_key(m, ["c0"], ORDER, LIST_COLUMNS)
 
 
@@ -194,7 +209,7 @@ def list_inner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_left(spark: SparkSession, folder: str) -> DataFrame:
-    return match.left(members(spark, folder), watch(spark, folder)).select(*LIST_COLUMNS, "b_c0", "b_c1")
+    return match.left(members(spark, folder), watch_rows(spark, folder)).select(*LIST_COLUMNS, "b_c0", "b_c1")
 
 
 def contains_find(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,23 +249,23 @@ def compare_lists(a: DataFrame, b: DataFrame, mode: str) -> DataFrame:
 
 
 def list_compare_single_key(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_lists(members(spark, folder), prior(spark, folder), "single_key")
+    return compare_lists(members_rows(spark, folder), prior_rows(spark, folder), "single_key")
 
 
 def list_compare_multi_key(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_lists(members(spark, folder), prior(spark, folder), "multi_key")
+    return compare_lists(members_rows(spark, folder), prior_rows(spark, folder), "multi_key")
 
 
 def list_compare_whole_row(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_lists(members(spark, folder), prior(spark, folder), "whole_row")
+    return compare_lists(members_rows(spark, folder), prior_rows(spark, folder), "whole_row")
 
 
 def list_compare_ignore_columns(spark: SparkSession, folder: str) -> DataFrame:
-    return compare_lists(members(spark, folder), prior(spark, folder), "ignore_columns")
+    return compare_lists(members_rows(spark, folder), prior_rows(spark, folder), "ignore_columns")
 
 
 def compare_summary(spark: SparkSession, folder: str) -> DataFrame:
-    a, b = members(spark, folder), prior(spark, folder)
+    a, b = members_rows(spark, folder), prior_rows(spark, folder)
     per_mode = [
         cmp.status_counts(compare_lists(a, b, mode)).select(F.lit(mode).alias("mode"), "status", "rows")
         for mode in COMPARE_MODES
@@ -262,7 +277,7 @@ def compare_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_union(spark: SparkSession, folder: str) -> DataFrame:
-    a, b = members(spark, folder), prior(spark, folder)
+    a, b = members_rows(spark, folder), prior_rows(spark, folder)
     return cmp.union_distinct(a, b, FIELDS).select("side", *LIST_COLUMNS)
 
 
