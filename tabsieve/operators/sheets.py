@@ -30,19 +30,18 @@ def clean_sheets(rows: DataFrame) -> DataFrame:
 
     Rows are padded to the sheet's widest stored row, cells trimmed with NULL
     as '', all-'' rows dropped and, of identical rows, the least row_idx kept.
-    Rows are compared without their trailing '' cells, which is the same as
-    comparing them padded, so the dedup runs before the width is joined on.
+    The per-sheet width table is small (one row per sheet), so adaptive
+    execution broadcasts it; padding and the blank test use built-in array
+    functions, leaving the trim as the only per-cell lambda.
     """
-    width = rows.groupBy(*SHEET).agg(F.max(F.size("cells")).alias("width"))
+    width = rows.groupBy(*SHEET).agg(F.max(F.size("cells")).alias("_w"))
     trimmed = F.transform("cells", lambda x: clean_cell(x))
-    last = F.array_max(F.transform("_t", lambda x, i: F.when(x != "", i)))
-    canon = rows.select(*SHEET, "row_idx", trimmed.alias("_t")).select(
-        *SHEET, "row_idx", F.when(last.isNotNull(), F.slice("_t", 1, last + 1)).alias("_c")
-    ).where(F.col("_c").isNotNull())
-    kept = canon.groupBy(*SHEET, "_c").agg(F.min("row_idx").alias("row_idx"))
-    return kept.join(width, SHEET).select(
-        *SHEET, "row_idx", pad_cells("_c", F.col("width"), "").alias("cells")
-    )
+    cleaned = rows.select(*SHEET, "row_idx", trimmed.alias("_t")).where(F.array_join("_t", "") != "")
+    padded = cleaned.join(width, SHEET).select(
+        *SHEET, "row_idx",
+        F.concat("_t", F.array_repeat(F.lit(""), F.col("_w") - F.size("_t"))).alias("cells"))
+    return padded.groupBy(*SHEET, "cells").agg(F.min("row_idx").alias("row_idx")).select(
+        *SHEET, "row_idx", "cells")
 
 
 def first_row_per_sheet(rows: DataFrame) -> DataFrame:
@@ -270,6 +269,11 @@ def clash_group(safe: Column) -> Column:
     return F.when(F.length(safe) >= 2, F.substr(safe, F.lit(1), F.lit(2))).otherwise(F.concat(safe, F.lit("(")))
 
 
+# Up to this many sheets, names are given in one ordered pass per clash group;
+# beyond it the closed form below avoids large groups.
+SEQUENTIAL_NAMES = 200_000
+
+
 def _suffixed(safe: Column, n: Column) -> Column:
     suffix = F.concat(F.lit("("), n.cast("string"), F.lit(")"))
     return F.concat(F.substr(safe, F.lit(1), F.lit(MAX_SHEET_NAME) - F.length(suffix)), suffix)
@@ -283,12 +287,15 @@ def unique_names(named: DataFrame, per_file: bool = False) -> DataFrame:
     ``safe(k)`` after; that equals the sequential rule whenever no proposed
     name repeats and no ``safe(k)`` is another sheet's safe name, which two
     aggregates check. Ranks come from distributed positions, so no name is
-    ranked in one task. Only if a check fails are names given in order inside
-    groups sharing the safe name's first two characters (every candidate keeps
-    them, so only such names can clash). With ``per_file`` names are unique
-    within each file instead of across all of them.
+    ranked in one task. For up to ``SEQUENTIAL_NAMES`` sheets, or if a check
+    fails, names are given in order inside groups sharing the safe name's
+    first two characters (every candidate keeps them, so only such names can
+    clash). With ``per_file`` names are unique within each file instead of
+    across all of them.
     """
-    base = named.select("file_path", "sheet_idx", "safe")
+    base = stored_table(named.select("file_path", "sheet_idx", "safe"), "sheet-safe-names")
+    if base.count() <= SEQUENTIAL_NAMES:
+        return _sequential_names(base, per_file)
     order = ["_scope", "safe", "file_path", "sheet_idx"]
     scoped = base.withColumn("_scope", F.col("file_path") if per_file else F.lit(""))
     ranked = with_position(scoped, order, "_g")
@@ -304,6 +311,10 @@ def unique_names(named: DataFrame, per_file: bool = False) -> DataFrame:
     taken = proposed.where(F.col("_k") > 1).select("_scope", "target_name").join(safes, ["_scope", "target_name"])
     if repeats.isEmpty() and taken.isEmpty():
         return proposed.select("file_path", "sheet_idx", "target_name")
+    return _sequential_names(base, per_file)
+
+
+def _sequential_names(base: DataFrame, per_file: bool) -> DataFrame:
     grouped = base.select("file_path", "sheet_idx", "safe", clash_group(F.col("safe")).alias("_g"))
     keys = ["file_path", "_g"] if per_file else ["_g"]
     return grouped.groupBy(*keys).applyInPandas(

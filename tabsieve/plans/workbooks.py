@@ -331,7 +331,7 @@ def merge_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_workbooks_from(c: Collection) -> DataFrame:
     usable = c.usable()
-    counts = sh.clean_sheets(wb.rows_of(c.rows, usable)).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("rows"))
+    counts = sh.clean_sheets(c.usable_rows()).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("rows"))
     out = merge_names(usable).join(counts, SHEET, "left")
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     return out.select(*SHEET, "target_name", rows.alias("rows"),
@@ -342,7 +342,7 @@ def split_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable sheet: its own workbook's name, promoted header and data row count."""
     c = Collection.read(spark, folder)
     usable = c.usable()
-    heads = sh.promote_header(sh.clean_sheets(wb.rows_of(c.rows, usable)))
+    heads = sh.promote_header(sh.clean_sheets(c.usable_rows()))
     out = usable.join(heads, SHEET, "left")
     out_name = F.concat(file_base_name("file_path"), F.lit("-"), F.col("sheet_name"), F.lit(".xlsx"))
     return out.select(
