@@ -277,3 +277,12 @@ def test_unique_names_per_file(spark):
     df = spark.createDataFrame(rows, "file_path string, sheet_idx int, safe string")
     got = sorted(tuple(r) for r in sh.unique_names(df, per_file=True).collect())
     assert got == [("/a.xlsx", 0, "s"), ("/a.xlsx", 1, "s(2)"), ("/b.xlsx", 0, "s")]
+
+
+def test_sheets_sharing_no_column_are_found(coll):
+    usable = coll.usable().where(F.col("sheet_idx").isin(1, 2))
+    heads = wb.headers(wb.rows_of(coll.rows, usable))
+    assert plans.common_names(heads).count() == 0
+    both = coll.usable().where(F.col("sheet_idx").isin(0, 2))
+    names = plans.common_names(wb.headers(wb.rows_of(coll.rows, both))).collect()
+    assert [list(r["names"]) for r in names] == [["name"]]
