@@ -123,3 +123,20 @@ def test_fetch_failure_fails_the_job(spark):
 
     with pytest.raises(Exception):
         snap.fetch_replies(spark, "20261231", broken, partitions=["P1"], attempts=2, max_backoff=0.01).collect()
+
+
+def test_lookup_counts_agree_with_the_lookup(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tabsieve.plans import lookup
+
+    folder = os.path.join(data_root, "sf0.001")
+    summary = lookup.lookup_summary(spark, folder).first()
+    tagged = lookup.number_lookup(spark, folder)
+    assert summary["matched"] == tagged.where("matched").select("mobile").distinct().count()
+    assert summary["distinct_numbers"] == tagged.select("mobile").distinct().count()
+    assert summary["distinct_numbers"] == lookup.salted_tokens(spark, folder).count()
+    assert summary["valid_numbers"] - summary["duplicates"] == summary["distinct_numbers"]
+    assert tagged.where(~F.col("matched") & ((F.col("region") != "unmatched") | (F.col("flag") != "N"))).count() == 0
