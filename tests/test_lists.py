@@ -114,3 +114,23 @@ def test_union_keeps_first_side(spark):
 def test_unicode_spaces_trimmed_but_not_tabs(spark):
     a = clean_list(lines_df(spark, ["　k &&\tv\t"]), 2).collect()[0]
     assert (a["c0"], a["c1"]) == ("k", "\tv\t")
+
+
+def test_compare_laws_on_stored_lists(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tabsieve.operators.compare import status_counts
+    from tabsieve.plans import lists
+
+    folder = os.path.join(data_root, "sf0.001")
+    a, b = lists.members_rows(spark, folder), lists.prior_rows(spark, folder)
+    ab = {r["status"]: r["rows"] for r in status_counts(compare_lists(a, b, "single_key")).collect()}
+    ba = {r["status"]: r["rows"] for r in status_counts(compare_lists(b, a, "single_key")).collect()}
+    assert (ab["a_only"], ab["both"], ab["b_only"]) == (ba["b_only"], ba["both"], ba["a_only"])
+    keys = lists.members(spark, folder).where(F.col("c0") != "").select("c0").distinct().count()
+    assert ab["a_only"] + ab["both"] == keys
+    find = lists.list_find(spark, folder).count()
+    remove = lists.list_remove(spark, folder).count()
+    assert find + remove == lists.clean_rows(spark, folder).count()
