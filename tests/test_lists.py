@@ -134,3 +134,22 @@ def test_compare_laws_on_stored_lists(spark, data_root):
     find = lists.list_find(spark, folder).count()
     remove = lists.list_remove(spark, folder).count()
     assert find + remove == lists.clean_rows(spark, folder).count()
+
+
+def test_substring_laws_on_stored_lists(spark, data_root):
+    import os
+
+    from tabsieve.plans import lists
+
+    folder = os.path.join(data_root, "sf0.001")
+    keys = ["file_path", "line_no"]
+    exact = {tuple(r) for r in lists.list_find(spark, folder).select(*keys).collect()}
+    found = {tuple(r) for r in lists.contains_find(spark, folder).select(*keys).collect()}
+    left_out = {tuple(r) for r in lists.contains_remove(spark, folder).select(*keys).collect()}
+    removed = {tuple(r) for r in lists.list_remove(spark, folder).select(*keys).collect()}
+    cleaned = {tuple(r) for r in lists.clean_rows(spark, folder).select(*keys).collect()}
+    assert exact <= found and left_out <= removed
+    assert found | left_out == cleaned and not (found & left_out)
+    inner = lists.list_inner(spark, folder).select(*keys, "b_file_path", "b_line_no").collect()
+    contained = lists.contains_inner(spark, folder).select(*keys, "b_file_path", "b_line_no").collect()
+    assert {tuple(r) for r in inner} <= {tuple(r) for r in contained}
