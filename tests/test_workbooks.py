@@ -286,3 +286,27 @@ def test_sheets_sharing_no_column_are_found(coll):
     both = coll.usable().where(F.col("sheet_idx").isin(0, 2))
     names = plans.common_names(wb.headers(wb.rows_of(coll.rows, both))).collect()
     assert [list(r["names"]) for r in names] == [["name"]]
+
+
+def test_split_and_naming_laws(spark, data_root):
+    import os
+
+    from tabsieve.plans import lists
+
+    folder = os.path.join(data_root, "sf0.001")
+    parts = lists.list_split_into_parts(spark, folder).collect()
+    sizes = {}
+    for r in parts:
+        sizes[r["part"]] = sizes.get(r["part"], 0) + 1
+    ordered = sorted(sizes)
+    assert ordered == list(range(1, len(ordered) + 1))
+    assert len({sizes[p] for p in ordered[:-1]}) <= 1 and sizes[ordered[-1]] <= sizes[ordered[0]]
+    rebuilt = [r["text"] for r in sorted(parts, key=lambda r: (r["part"], r["part_row"]))]
+    cleaned = [r for r in lists.clean_rows(spark, folder).orderBy("file_path", "line_no").collect()]
+    assert rebuilt == ["&&".join(r[c] for c in ("c0", "c1", "c2", "c3", "c4")) for r in cleaned]
+    names = [r["target_name"] for r in plans.unique_sheet_names(spark, folder).collect()]
+    assert len(names) == len(set(names)) and all(1 <= len(n) <= 31 for n in names)
+    safe = plans.sanitize_sheet_names(spark, folder)
+    again = safe.select("file_path", "sheet_idx", "safe_name", sanitize_sheet_name("safe_name").alias("twice"))
+    changed = [r for r in again.collect() if r["safe_name"] != r["twice"]]
+    assert all(len(r["safe_name"]) == 31 and r["safe_name"].endswith("'") for r in changed)
