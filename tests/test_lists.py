@@ -153,3 +153,22 @@ def test_substring_laws_on_stored_lists(spark, data_root):
     inner = lists.list_inner(spark, folder).select(*keys, "b_file_path", "b_line_no").collect()
     contained = lists.contains_inner(spark, folder).select(*keys, "b_file_path", "b_line_no").collect()
     assert {tuple(r) for r in inner} <= {tuple(r) for r in contained}
+
+
+def test_cleaning_and_key_dedup_are_idempotent(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tabsieve.operators.clean import first_per_key
+    from tabsieve.plans import lists
+
+    folder = os.path.join(data_root, "sf0.001")
+    once = lists.clean_rows(spark, folder)
+    relined = once.select("file_path", "line_no", F.concat_ws("&&", "c0", "c1", "c2", "c3", "c4").alias("line"))
+    twice = clean_list(relined, 5)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    keyed = lists.dedup_by_key(spark, folder)
+    rerun = first_per_key(keyed, ["c0"], ["file_path", "line_no"])
+    assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, rerun.collect()))
+    assert keyed.select("c0").distinct().count() == keyed.count()
