@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored_table
 from ..sources.tables import read_table
-from . import bpe, language, packing, quality, unigram
+from . import bpe, language, minhash, packing, quality, unigram
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -78,3 +78,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed(documents: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(F.col("text"), bpe.tokenizer_file(documents.sparkSession), SEQUENCE_TOKENS, END_ID)
     return packing.pack(documents.select("doc_id", F.inline(pieces)), SEQUENCE_TOKENS)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, with one document of each group kept."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
