@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored_table
 from ..sources.tables import read_table
-from . import bpe, language, minhash, packing, quality, unigram
+from . import bpe, language, minhash, packing, quality, unigram, vectors
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -83,3 +83,8 @@ def packed(documents: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, with one document of each group kept."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings, with one vector of each group kept."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))
