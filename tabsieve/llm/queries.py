@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import stored_table
+from ..session import fresh_dir, stored_table
 from ..sources.tables import read_table
-from . import bpe, language, minhash, packing, quality, unigram, vectors
+from . import bpe, language, minhash, packing, quality, unigram, vectors, warc
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -88,3 +88,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings, with one vector of each group kept."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back, in the order of their URLs' capture histories.
+
+    The table has no capture time, so every record bears the same one.
+    """
+    archives = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives, F.lit("2026-01-01T00:00:00Z").cast("timestamp"))
+    return warc.capture_index(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
