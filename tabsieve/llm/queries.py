@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir, stored_table
 from ..sources.tables import read_table
-from . import bpe, language, minhash, packing, quality, unigram, vectors, warc
+from . import bpe, html_text, language, minhash, packing, quality, unigram, vectors, warc
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -99,3 +99,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), archives, F.lit("2026-01-01T00:00:00Z").cast("timestamp"))
     return warc.capture_index(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.with_main_text(pages, "text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
