@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir, stored_table
 from ..sources.tables import read_table
-from . import bpe, html_text, language, minhash, packing, quality, unigram, vectors, warc
+from . import bpe, fingerprints, html_text, language, minhash, packing, quality, unigram, vectors, warc
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -105,3 +105,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.with_main_text(pages, "text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, compared with that of an edited copy and of the next document.
+
+    The edited copy has its last quarter replaced by the start of the next document.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = fingerprints.with_next(documents, "doc_id", "text", {"picked": fingerprints.selected(F.col("text"))})
+    length = F.length("text")
+    quarter = F.floor(length / 4).cast("int")
+    edited = F.concat(F.substring("text", 1, length - quarter), F.substring(F.coalesce("next_text", F.lit("")), 1, quarter))
+    rows = rows.select("doc_id", length.cast("long").alias("n_chars"), "picked", "next_picked", edited.alias("edited"))
+    rows = rows.select("*", fingerprints.selected(F.col("edited")).alias("edited_picked"))
+    digest = lambda picked: F.sha2(F.array_join(F.transform(picked, lambda x: x.cast("string")), " "), 256)
+    own = fingerprints.hashes(F.col("picked"))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        digest(F.col("picked")).alias("fingerprint"), digest(F.col("edited_picked")).alias("edited_fingerprint"),
+        fingerprints.likeness(own, fingerprints.hashes(F.col("edited_picked"))).alias("near_edited"),
+        F.coalesce(fingerprints.likeness(own, fingerprints.hashes(F.col("next_picked"))), F.lit(0.0)).alias("near_next"))
