@@ -10,14 +10,16 @@ the threshold (Jaccard similarity). The work narrows in steps:
    from the number of equal values, and hopeless pairs are dropped.
 4. Survivors are confirmed on their full shingle sets.
 
-Only links that can join two groups are carried on: in a bucket, classes that are
-almost certainly linked to a common one need no comparison among themselves.
+Large groups of near copies would make a square number of pairs. So a first pass through
+the buckets confirms only the best match of each class, which joins most groups. A
+second pass compares what still lies in different groups, confirms each pair where it
+meets and returns one link for each class and group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 HASHES, BAND = 128, 4  # a pair at the threshold shares none of the 32 bands with probability 5e-6
 BATCH = 32
-MISS = 1e-6  # posterior probability at which a pair is given up, or taken as certain
+BLOCK_ROWS = 2048  # documents of a bucket compared in one group
+MISS = 1e-6  # posterior probability at which a pair is given up
 
 MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 
@@ -107,7 +110,6 @@ def matches_for(probability: float, compared: int, threshold: float) -> int:
 
 THRESHOLD = PERCENT / 100
 FEWEST = {n: matches_for(MISS, n, THRESHOLD) for n in range(BATCH, HASHES + 1, BATCH)}
-CERTAIN = matches_for(1 - MISS, HASHES, THRESHOLD)
 
 
 def survivors(left: np.ndarray, right: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,67 +123,114 @@ def survivors(left: np.ndarray, right: np.ndarray, signatures: np.ndarray) -> tu
     return left, right, matches
 
 
-def group_links(ids: np.ndarray, signatures: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Candidate links of one group that suffice for its connected components.
+def apart(sides: np.ndarray, row: int) -> np.ndarray:
+    """Rows that a row of a group is to be compared with: those of the other block, if there are two."""
+    return (sides != sides[row]) | (sides < 0)
 
-    Each row not yet certain to belong to another starts a star of the rows that are
-    certainly linked to it. Rows of different stars are then compared with each other.
+
+def best_links(signatures: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The best match of each row among the rows before it; rows with any match are also paired with themselves, for 0 equal values."""
+    matched = np.zeros(len(sides), bool)
+    for row in range(1, len(sides)):
+        before = np.flatnonzero(apart(sides[:row + 1], row)[:row])
+        left, right, matches = survivors(before, np.full(len(before), row), signatures)
+        if len(left):
+            matched[left] = matched[row] = True
+            best = matches.argmax()
+            yield left[best:best + 1], right[best:best + 1], matches[best:best + 1]
+    rows = np.flatnonzero(matched)
+    yield rows, rows, 0 * rows
+
+
+def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two shingle sets overlap by at least the threshold."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= PERCENT * (len(a) + len(b) - common)
+
+
+def first_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first band that each pair of signatures shares."""
+    return (left == right).reshape(len(left), HASHES // BAND, BAND).all(axis=2).argmax(axis=1)
+
+
+def crossing_links(table: pa.Table, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Confirmed links between components of one group: at most one for each row and component.
+
+    A pair that shares several buckets is looked at in the first of them only.
     """
-    order = np.argsort(ids, kind="stable")
-    star = np.full(len(ids), -1)
-    for row in order:
-        if star[row] < 0:
-            star[row] = row
-            free = np.flatnonzero((star < 0) & ((sides != sides[row]) | (sides < 0)))
-            if len(free):
-                near = free[(signatures[free] == signatures[row]).sum(axis=1) >= CERTAIN]
-                star[near] = row
-                yield np.full(len(near), ids[row]), ids[near]
-    stars, sizes = np.unique(star, return_counts=True)
-    outside = np.flatnonzero(star != stars[sizes.argmax()])
-    done = np.zeros(len(ids), bool)
-    for row in outside:
-        done[row] = True
-        others = np.flatnonzero(~done & (star != star[row]) & ((sides != sides[row]) | (sides < 0)))
-        left, right, _ = survivors(np.full(len(others), row), others, signatures)
-        yield ids[left], ids[right]
-
-
-def candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = table.slice(start, end - start).combine_chunks()
+    ids, components, band = rows.column("id").to_numpy(), rows.column("component").to_numpy(), rows.column("band")[0].as_py()
+    signatures, sides = matrix(rows.column("signature"), "<u4"), rows.column("side").fill_null(-1).to_numpy()
+    shingle_sets = rows.column("shingles")
+    found, sizes = np.unique(components, return_counts=True)
+    waiting = np.ones(len(ids), bool)
+    for row in np.flatnonzero(components != found[sizes.argmax()]):
+        waiting[row] = False
+        others = np.flatnonzero(waiting & (components != components[row]) & apart(sides, row))
+        _, others, matches = survivors(np.full(len(others), row), others, signatures)
+        here = first_band(signatures[np.full(len(others), row)], signatures[others]) == band
+        own, joined = shingle_sets[row].values.to_numpy() if here.any() else None, set()
+        for other in others[here][np.argsort(-matches[here], kind="stable")]:
+            if components[other] not in joined and linked(own, shingle_sets[other].values.to_numpy()):
+                joined.add(components[other])
+                yield ids[row], ids[other]
+
+
+def crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table, starts in whole_groups(batches):
+        links = [link for start, end in zip(starts, np.append(starts[1:], table.num_rows)) for link in crossing_links(table, start, end)]
+        yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def best_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate links ``(a, b, matches)`` with ``a <= b``, the best of each row in each group."""
     for table, starts in whole_groups(batches):
         ids, signatures = table.column("id").to_numpy(), matrix(table.column("signature"), "<u4")
-        sides = table.column("side").fill_null(-1).to_numpy()
-        ends = np.append(starts[1:], len(ids))
-        pairs = starts[ends - starts == 2]
-        left, right, _ = survivors(pairs, pairs + 1, signatures)
-        found = [(ids[left], ids[right])]
-        for start, end in zip(starts, ends):
-            if end - start > 2:
-                found += group_links(ids[start:end], signatures[start:end], sides[start:end])
-        links = np.unique(np.sort(np.column_stack([np.concatenate(x) for x in zip(*found)]), axis=1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
-
-
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of classes ``(id, signature)`` left to confirm."""
+        sides, found = table.column("side").fill_null(-1).to_numpy(), [np.zeros((0, 3), "i8")]
+        for start, end in zip(starts, np.append(starts[1:], len(ids))):
+            order = start + np.argsort(ids[start:end], kind="stable")
+            found += [np.column_stack([ids[order[a]], ids[order[b]], matches])
+                      for a, b, matches in best_links(signatures[order], sides[order]) if len(a)]
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T.copy()], ["a", "b", "matches"])
+
+
+def bucket_entries(classes: DataFrame) -> DataFrame:
+    """Classes ``(id, signature)`` dealt into groups that share a band of their signatures."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // BAND - 1)),
                         lambda i: F.xxhash64(i, F.substring("signature", i * 4 * BAND + 1, F.lit(4 * BAND))))
-    entries = classes.select("id", F.explode(bands).alias("bucket"))
-    dealt = block_pairs(entries, "bucket", "id").select("id", "group", "side").join(classes, "id")
-    return by_group(dealt).mapInArrow(candidate_links, "a long, b long").distinct()
+    entries = classes.select("id", F.posexplode(bands).alias("band", "bucket"))
+    return block_pairs(entries, "bucket", "id", BLOCK_ROWS).select("id", "band", "group", "side")
 
 
-def confirmed(links: DataFrame, documents: DataFrame) -> DataFrame:
+def confirmed(links: DataFrame, sets: DataFrame) -> DataFrame:
     """Candidate links whose full shingle sets overlap by at least the threshold."""
-    needed = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = documents.join(needed, "id").dropDuplicates(["id"]).select("id", shingle_set("text").alias("shingles"))
-    sets = stored_table(sets, "shingles")
-    both = (links.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+    both = (links.filter("a <> b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def class_components(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(node, component)`` of the linked ones among the classes ``(id, signature)``."""
+    entries = stored_table(bucket_entries(classes), "buckets")
+
+    # One link for each class is enough here, whatever the number of buckets it was found in.
+    best = by_group(entries.join(classes, "id")).mapInArrow(best_matches, "a long, b long, matches long")
+    best = stored_table(best.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")), "candidates")
+    matched = best.select(F.col("b").alias("id"))
+    # The number of matched classes grows with the corpus, so they are never broadcast to the texts.
+    sets = documents.join(matched.hint("merge"), "id").dropDuplicates(["id"]).select("id", shingle_set("text").alias("shingles"))
+    sets = stored_table(sets, "shingles")
+    links = stored_table(confirmed(best, sets), "links")
+    joined = connected_components(links).withColumnRenamed("node", "id")
+    components = sets.select("id").join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    placed = stored_table(entries.join(components, "id"), "placed")
+    mixed = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    rows = placed.join(mixed, "group", "left_semi").join(classes, "id").join(sets, "id")
+    return connected_components(links.unionByName(by_group(rows).mapInArrow(crossing, "a long, b long")))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every document.
 
@@ -195,8 +244,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     sketches = stored_table(keyed.select("id", sketch("text").alias("s")).select("id", "s.*"), "sketches")
     usable = sketches.filter("id IS NOT NULL AND set_id IS NOT NULL")
     classes = stored_table(usable.groupBy("set_id").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
-    links = stored_table(candidates(classes.select("id", "signature")), "candidates")
-    joined = connected_components(confirmed(links, keyed))
+    joined = class_components(classes.select("id", "signature"), keyed)
     component = classes.select("set_id", "id").join(joined.withColumnRenamed("node", "id"), "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component"))
     found = sketches.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("set_id")).alias("set_id"))
