@@ -83,12 +83,13 @@ def following(values: DataFrame, name: str, bits: int) -> DataFrame:
     """
     if bits <= 16:
         return values.withColumn("next", F.lead(name).over(Window.orderBy(name)))
-    grouped = values.withColumn("_upper", F.shiftright(name, 16))
-    first = grouped.groupBy("_upper").agg(F.min(name).alias("_first"))
-    after = (following(first.select("_upper"), "_upper", bits - 16)
-             .join(first.select(F.col("_upper").alias("next"), "_first"), "next", "left").select("_upper", "_first"))
-    inside = Window.partitionBy("_upper").orderBy(name)
-    return (grouped.withColumn("next", F.lead(name).over(inside)).join(after, "_upper")
+    upper = f"{name}_upper"
+    grouped = values.withColumn(upper, F.shiftright(name, 16))
+    first = grouped.groupBy(upper).agg(F.min(name).alias("_first"))
+    after = (following(first.select(upper), upper, bits - 16)
+             .join(first.select(F.col(upper).alias("next"), "_first"), "next", "left").select(upper, "_first"))
+    inside = Window.partitionBy(upper).orderBy(name)
+    return (grouped.withColumn("next", F.lead(name).over(inside)).join(after, upper)
             .select(name, F.coalesce("next", "_first").alias("next")))
 
 

@@ -40,9 +40,9 @@ CAPTURE_SQL = ("url_key string, captured_at string, page_id long, url string, re
                "payload_digest string, refers_to long, archive string, offset long")
 
 
-def sha1_base32(value: Column) -> Column:
-    """Bare upper-case base32 SHA-1 of a text or binary column: four characters from every five hex digits."""
-    digits, characters = F.sha1(value), []
+def base32(digits: Column) -> Column:
+    """Upper-case base32 of a SHA-1 in hex: four characters from every five digits."""
+    characters = []
     for at in range(0, 40, 5):
         bits = F.conv(F.substring(digits, at + 1, 5), 16, 10).cast("int")
         characters += [F.substring(F.lit(BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)]
@@ -57,7 +57,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column, least_byt
     without an id is always a response.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    pages = pages.withColumn("digest", sha1_base32(F.col("html")))
+    pages = pages.withColumn("digest", F.sha1("html"))
     first = pages.filter(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     repeats = (pages.select("page_id", "digest").join(first.filter("n > 1"), "digest")
                .filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct())
@@ -73,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column, least_byt
         "WARC-Record-ID": record_id(F.col("page_id")),
         "WARC-Date": F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         "WARC-Target-URI": F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("digest"))),
         "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
         "WARC-Refers-To": F.when(revisit, record_id(F.col("refers_to"))),
         "Content-Type": F.lit("application/http; msgtype=response"),
