@@ -26,8 +26,9 @@ WHITESPACE = (
 )
 
 # A decimal number: optional sign, digits with an optional fraction or a bare
-# fraction, and an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction, and an optional exponent. A line end after it is not part of a number,
+# but "$" would allow one.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
 
 def col_of(c: str | Column) -> Column:
@@ -80,18 +81,22 @@ def count_occurrences(c: str | Column, needle: str) -> Column:
     return (removed / F.lit(len(needle))).cast("bigint")
 
 
-# Characters whose Java upper- or lower-case form differs from the one-to-one
-# Unicode mapping: sharp s upper-cases to capital sharp s, dotted capital I
-# lower-cases to i, and capital sigma always lower-cases to small sigma.
-_UPPER_FIXES = {"ß": "ẞ"}
+# Characters whose full upper case is longer than one character, with their
+# one-to-one form: sharp s has a capital, Greek letters with iota a title case,
+# and the others (ligatures, letters with a mark) none, so they stay.
+_UPPER_FIXES = {c: c.title() if len(c.title()) == 1 else c for c in map(chr, range(0x10000)) if len(c.upper()) > 1} | {"ß": "ẞ"}
+# Private characters that stand for them while the rest is upper-cased.
+_HELD = "".join(chr(0xF0000 + i) for i in range(len(_UPPER_FIXES)))
+
+# Characters whose Java lower-case form differs from the one-to-one Unicode
+# mapping: dotted capital I lower-cases to i, and capital sigma always to small sigma.
 _LOWER_FIXES = {"İ": "i", "Σ": "σ"}
 
 
 def unicode_upper(c: str | Column) -> Column:
     """Upper case, one character to one character."""
-    src = "".join(_UPPER_FIXES)
-    dst = "".join(_UPPER_FIXES.values())
-    return F.upper(F.translate(col_of(c), src, dst))
+    held = F.upper(F.translate(col_of(c), "".join(_UPPER_FIXES), _HELD))
+    return F.translate(held, _HELD, "".join(_UPPER_FIXES.values()))
 
 
 def unicode_lower(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import file_base_name, sanitize_sheet_name
@@ -138,10 +138,16 @@ def run_catalog(coll: wplans.Collection, out_path: str) -> dict[str, int]:
     return {r["status"]: r["n"] for r in per}
 
 
+def _stem(path_col: str) -> F.Column:
+    """The source path without ``.xlsx``; another suffix stays as ``_xlsm``, so that equal names never meet."""
+    folder = F.regexp_replace(F.regexp_replace(F.col(path_col), r"[^/]*$", ""), "^/+", "")
+    other = F.regexp_extract(path_col, r"\.([^./]*)$", 1)
+    return F.concat(folder, file_base_name(path_col), F.when(other.isin("", "xlsx"), "").otherwise(F.concat(F.lit("_"), other)))
+
+
 def _target(path_col: str, suffix: str) -> F.Column:
-    """An output file path mirroring the source path, so equal names in other folders stay apart."""
-    folder = F.regexp_replace(F.col(path_col), r"[^/]*$", "")
-    return F.concat(F.regexp_replace(folder, "^/+", ""), file_base_name(path_col), F.lit(suffix))
+    """An output file path mirroring the source path."""
+    return F.concat(_stem(path_col), F.lit(suffix))
 
 
 def _sheet_names(sheets: DataFrame) -> DataFrame:
@@ -236,9 +242,10 @@ def run_split_sheets(coll: wplans.Collection, out_dir: str) -> dict:
     usable = coll.usable()
     cleaned = sh.clean_sheets(wb.rows_of(coll.rows, usable))
     heads = sh.promote_header(cleaned)
-    folder = F.regexp_replace(F.regexp_replace(F.col("file_path"), r"[^/]*$", ""), "^/+", "")
     file_safe = F.regexp_replace(F.col("sheet_name"), r'[/\\:*?"<>|]', "_")
-    target = F.concat(folder, file_base_name("file_path"), F.lit("-"), file_safe, F.lit(".xlsx"))
+    alike = F.row_number().over(Window.partitionBy("file_path", F.lower(file_safe)).orderBy("sheet_idx"))
+    turn = F.when(alike > 1, F.concat(F.lit("~"), alike.cast("string"))).otherwise("")
+    target = F.concat(_stem("file_path"), F.lit("-"), file_safe, turn, F.lit(".xlsx"))
     meta = usable.join(heads, ["file_path", "sheet_idx"]).select(
         "file_path", "sheet_idx", "header_row", "names", target.alias("target"),
         sanitize_sheet_name("sheet_name").alias("safe"))

@@ -54,7 +54,7 @@ def column_letters(i: int) -> str:
 
 
 def _text(value: str) -> str:
-    return escape(_ILLEGAL_XML.sub("", value))
+    return escape(_ILLEGAL_XML.sub("", value), {"\r": "&#13;"})  # a bare one is read back as a line feed
 
 
 def row_xml(row_no: int, cells: Sequence[str | None]) -> str:

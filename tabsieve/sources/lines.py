@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import any_nonblank, clean_cell, field, split_literal, ztrim
 from ..operators.clean import first_of_identical
 from ..operators.order import with_position
+from ..session import stored_table
 
 ORDER = ("file_path", "line_no")
 DEFAULT_SEP = "&&"
@@ -33,7 +34,8 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None)
     """Text files as a line list, numbering lines within each file.
 
     Spark splits large files; each split's block start plus the scan's
-    increasing id restores the order of lines inside a file. ``line_sep``
+    increasing id restores the order of lines inside a file. The ids depend on
+    how files are split, so the scan is stored once before it is numbered. ``line_sep``
     fixes the terminator (by default LF, CRLF and CR all end a line).
     """
     reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
@@ -43,6 +45,7 @@ def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None)
         F.monotonically_increasing_id().alias("_scan_id"),
         F.col("value").alias("line"),
     )
+    raw = stored_table(raw, "text-lines")
     ranked = with_position(
         raw.withColumn("_ord", F.col("_scan_id")), ["file_path", "_blk_start", "_ord"], "_pos"
     )

@@ -43,11 +43,16 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     with zf.open("xl/sharedStrings.xml") as f:
         for _ev, el in ET.iterparse(f):
             if el.tag == MAIN + "si":
-                out.append("".join(t.text or "" for t in el.iter(MAIN + "t")))
+                out.append(rich_text(el))
                 el.clear()
     return out
 
 
+def rich_text(item: ET.Element) -> str:
+    """Text of a string item and its formatted runs, without phonetic hints."""
+    return "".join(t.text or "" for path in ("t", f"r/{MAIN}t") for t in item.findall(MAIN + path))
+
+
 def sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     """``(sheet name, part path)`` in workbook order, via the relationships."""
     book = ET.fromstring(zf.read("xl/workbook.xml"))
@@ -78,7 +83,7 @@ def iter_sheet(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
                 j = column_index(ref.group(1)) if ref else len(cells)
                 kind = c.get("t")
                 if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(MAIN + "t"))
+                    value = "".join(rich_text(part) for part in c.iter(MAIN + "is"))
                 else:
                     v = c.find(MAIN + "v")
                     value = None if v is None else (v.text or "")
