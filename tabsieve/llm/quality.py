@@ -87,7 +87,7 @@ def fit_quality(rows: DataFrame, text: str = "text", label: str = "quality") ->
     fits = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
     step = F.greatest(F.lit(PIECE), F.floor(F.length("text") / PIECES))
     cut = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring("text", (i * step + 1).cast("int"), F.lit(PIECE)))
-    pieces = rows.filter(fits).select("label", F.explode(cut).alias("piece")).filter("piece <> ''").orderBy("piece").collect()
+    pieces = sorted(rows.filter(fits).select("label", F.explode(cut).alias("piece")).filter("piece <> ''").collect())
     model = QualityModel(*(trained([r["piece"] for r in pieces if r["label"] == kind]) for kind in (1, 0)))
     points = rows.filter(~fits).select(size_difference(F.col("text"), model).alias("x"), "label").collect()
     if not points:
