@@ -40,7 +40,7 @@ WORD_END = "\ue000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # Words remembered by one Python worker before it starts afresh.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -117,7 +117,8 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one pre-split word, by the last token of each of its prefixes."""
-        text = "".join([self.byte_symbols[b] for b in word.encode("utf-8", "replace")]) + WORD_END
+        plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
+        text = (word if plain else "".join([self.byte_symbols[b] for b in word.encode("utf-8", "replace")])) + WORD_END
         last: list[tuple[int, int] | None] = [None] * len(text)
         for end, match in self.automaton.iter(text):
             if last[end] is None:
