@@ -18,92 +18,63 @@ from ..session import stored_table
 # bounds the work any single task does however large one file is.
 BLOCK_BITS = 16
 
-# Up to this many leading rows a sorted limit (a distributed top-k) is used;
-# deeper windows number every row instead.
-TOP_K_LIMIT = 100_000
-
-
-# Up to this many blocks, their offsets come from one window task; beyond it
-# a distributed prefix sum over range partitions is used.
-WINDOW_BLOCKS = 1_000_000
-
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
-    return positions_and_total(df, order, name)[0]
-
-
-def positions_and_total(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[DataFrame, int]:
     """Add a 1-based, gap-free position in ``order``; the last order column is integral.
 
     Rows are grouped into blocks by the leading order columns and the last one
     shifted right, which keeps order. Block sizes are counted with a map-side
-    aggregate and stored as a table in the shared checkpoint folder; a running
-    sum over that table gives each block's offset, and rows are numbered
-    inside their block. No task ever sorts more than one block of data rows.
+    aggregate, a running sum over them gives each block's offset, and rows are
+    numbered inside their block. No task ever sorts more than one block of data rows.
     """
+    return _numbered(df, order, name)[0]
+
+
+def positions_and_total(df: DataFrame, order: Sequence[str], name: str = "pos") -> tuple[DataFrame, int]:
+    """Rows with their position as in ``with_position``, and their number."""
+    out, sizes = _numbered(df, order, name)
+    return out, int(sizes.agg(F.sum("_n")).first()[0] or 0)
+
+
+def _numbered(df: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
     *lead, last = order
     keys = [*lead, "_blk"]
     blocked = df.withColumn("_blk", F.shiftright(F.col(last).cast("bigint"), BLOCK_BITS))
-    sizes = stored_table(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "block-sizes")
-    stats = sizes.agg(F.count(F.lit(1)).alias("blocks"), F.sum("_n").alias("rows")).first()
-    if stats["blocks"] <= WINDOW_BLOCKS:
-        before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    else:
-        offsets = _distributed_offsets(sizes, keys)
+    sizes = _ranged(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys)
     inside = Window.partitionBy(*keys).orderBy(F.col(last))
-    numbered = blocked.withColumn("_r", F.row_number().over(inside))
     out = (
-        numbered.join(offsets, keys)
+        blocked.withColumn("_r", F.row_number().over(inside))
+        .join(_offsets(sizes, keys), keys)
         .withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint"))
         .drop("_blk", "_off", "_r")
     )
-    return out, int(stats["rows"] or 0)
-
+    return out, sizes
 
-def _distributed_offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """Exclusive running sums of ``_n`` in ``keys`` order, without a one-task sort.
 
-    Blocks are range-partitioned and sorted; each partition's local running
-    sums and its partition id are stored; the per-partition totals (one row
-    per partition) give each partition's start.
-    """
-    import pandas as pd
+def _ranged(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Block sizes with the number ``_range`` of their key range, stored so that the ranges stay as they are."""
+    parts = max(1, sizes.sparkSession.sparkContext.defaultParallelism)
+    return stored_table(sizes.repartitionByRange(parts, *keys).withColumn("_range", F.spark_partition_id()), "block-sizes")
 
-    def local(batches):
-        running = 0
-        for pdf in batches:
-            n = pdf["_n"]
-            yield pdf.assign(_before=running + n.cumsum() - n)
-            running += int(n.sum())
 
-    parts = max(1, sizes.sparkSession.sparkContext.defaultParallelism)
-    ranged = sizes.repartitionByRange(parts, *keys).sortWithinPartitions(*keys) \
-        .withColumn("_pid", F.spark_partition_id())
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields] + ["_before bigint"])
-    local_sums = stored_table(ranged.mapInPandas(local, schema), "block-prefix")
-    totals = sorted((r["_pid"], r["t"]) for r in local_sums.groupBy("_pid").agg(F.sum("_n").alias("t")).collect())
-    starts, acc = [], 0
-    for pid, total in totals:
-        starts.append((pid, acc))
-        acc += int(total)
-    start_df = sizes.sparkSession.createDataFrame(pd.DataFrame(starts, columns=["_pid", "_start"]))
-    return local_sums.join(F.broadcast(start_df), "_pid").select(
-        *keys, (F.col("_start") + F.col("_before")).alias("_off"))
+def _offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows before each block: those of earlier ranges, and of earlier blocks in its range."""
+    before = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, and no more ranges than the cluster has cores.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.groupBy("_range").agg(F.sum("_n").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return (sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .join(F.broadcast(starts), "_range").select(*keys, (F.col("_start") + F.col("_before")).alias("_off")))
 
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int, name: str = "pos") -> DataFrame:
-    """The ``n`` first rows in ``order`` with their 1-based position."""
-    return slice_rows(df, order, 0, n, name)
+    """The ``n`` first rows in ``order`` with their 1-based position, for previews: a distributed top-n."""
+    return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def slice_rows(df: DataFrame, order: Sequence[str], offset: int, count: int, name: str = "pos") -> DataFrame:
     """Rows at positions ``offset + 1 .. offset + count`` in ``order``."""
     if offset < 0 or count < 0:
         raise ValueError("offset and count must not be negative")
-    end = offset + count
-    if end <= TOP_K_LIMIT:
-        top = df.orderBy(*order).limit(end)
-        w = Window.orderBy(*order)
-        return top.withColumn(name, F.row_number().over(w).cast("bigint")).where(F.col(name) > offset)
-    return with_position(df, order, name).where(F.col(name).between(offset + 1, end))
+    return with_position(df, order, name).where(F.col(name).between(offset + 1, offset + count))

@@ -85,7 +85,6 @@ def test_distributed_offsets_match_window(spark, monkeypatch):
     import tabsieve.operators.order as order
 
     monkeypatch.setattr(order, "BLOCK_BITS", 1)
-    monkeypatch.setattr(order, "WINDOW_BLOCKS", 0)
     rows = [(f"/f{f}", n, "x") for f in (2, 1, 3) for n in range(0, 40, 3)]
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, line string").repartition(4)
     got = [(r["file_path"], r["line_no"], r["pos"]) for r in with_position(df, ORDER).orderBy("pos").collect()]
