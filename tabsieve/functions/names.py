@@ -17,14 +17,14 @@ RESERVED_LOWER = ("history",)
 ILLEGAL_SHEET_CHARS = "\\/:*?[]"
 
 
-def sheet_letters(idx: str | Column, max_letters: int = 4) -> Column:
-    """Spreadsheet-style letters of a 0-based index: 0 'a', 25 'z', 26 'aa', 27 'ab'."""
-    m = col_of(idx).cast("bigint") + 1
-    out = F.lit("")
-    for _ in range(max_letters):
-        ch = F.substr(F.lit(LETTERS), ((m - 1) % 26 + 1).cast("int"), F.lit(1))
-        out = F.when(m > 0, F.concat(ch, out)).otherwise(out)
-        m = F.when(m > 0, F.floor((m - 1) / 26)).otherwise(F.lit(0))
+def sheet_letters(idx: str | Column) -> Column:
+    """Spreadsheet-style letters of a 0-based int index: 0 'a', 25 'z', 26 'aa', 27 'ab'."""
+    i = col_of(idx).cast("bigint")
+    out, before = F.lit(""), 0
+    for length in range(1, 8):  # seven letters cover every int
+        digits = [F.floor((i - before) / 26**d) % 26 for d in reversed(range(length))]
+        out = F.when(i >= before, F.concat(*[F.substr(F.lit(LETTERS), (d + 1).cast("int"), F.lit(1)) for d in digits])).otherwise(out)
+        before += 26**length
     return out
 
 

@@ -249,29 +249,33 @@ def _candidate(safe: str, n: int) -> str:
 
 
 def assign_unique(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential first-free naming, in (file_path, sheet_idx) order."""
+    """Names in (file_path, sheet_idx) order: the safe name, or its first free number from 2 on.
+
+    Names are never given back, so the search for a safe name's next number goes on where it last ended.
+    """
     pdf = pdf.sort_values(["file_path", "sheet_idx"])
     taken: set[str] = set()
-    out = []
+    following: dict[str, int] = {}
+    names = []
     for safe in pdf["safe"]:
-        name, n = safe, 2
-        while name in taken:
-            name = _candidate(safe, n)
-            n += 1
+        name = safe
+        if safe in taken:
+            n = following.get(safe, 2)
+            while (name := _candidate(safe, n)) in taken:
+                n += 1
+            following[safe] = n + 1
         taken.add(name)
-        out.append(name)
+        names.append(name)
     return pd.DataFrame({"file_path": pdf["file_path"].values, "sheet_idx": pdf["sheet_idx"].values,
-                         "target_name": out})
+                         "target_name": names})
 
 
 def clash_group(safe: Column) -> Column:
-    """Names that can clash share this key: a suffixed name keeps at least the first two characters."""
-    return F.when(F.length(safe) >= 2, F.substr(safe, F.lit(1), F.lit(2))).otherwise(F.concat(safe, F.lit("(")))
-
+    """Names that can clash share this key: the start of a name before its first number in brackets.
 
-# Up to this many sheets, names are given in one ordered pass per clash group;
-# beyond it the closed form below avoids large groups.
-SEQUENTIAL_NAMES = 200_000
+    A numbered name keeps at least 16 characters of its safe name for numbers of up to 12 digits.
+    """
+    return F.substr(F.regexp_replace(safe, r"(?s)\([0-9].*", ""), F.lit(1), F.lit(16))
 
 
 def _suffixed(safe: Column, n: Column) -> Column:
@@ -283,40 +287,25 @@ def unique_names(named: DataFrame, per_file: bool = False) -> DataFrame:
     """``(file_path, sheet_idx, target_name)`` from ``safe``: clashes get (2), (3)... within 31 chars.
 
     A sheet takes its safe name unless an earlier sheet took it, else the first
-    free ``safe(n)``. The k-th sheet of a safe name gets ``safe`` for k = 1 and
-    ``safe(k)`` after; that equals the sequential rule whenever no proposed
-    name repeats and no ``safe(k)`` is another sheet's safe name, which two
-    aggregates check. Ranks come from distributed positions, so no name is
-    ranked in one task. For up to ``SEQUENTIAL_NAMES`` sheets, or if a check
-    fails, names are given in order inside groups sharing the safe name's
-    first two characters (every candidate keeps them, so only such names can
-    clash). With ``per_file`` names are unique within each file instead of
-    across all of them.
+    free ``safe(n)``. Where no other safe name can clash with a name, its k-th sheet
+    gets ``safe(k)``, by distributed positions, however many sheets share it. The
+    others are named in order, one group of names that can clash at a time. With
+    ``per_file`` names are unique within each file instead of across all of them.
     """
-    base = stored_table(named.select("file_path", "sheet_idx", "safe"), "sheet-safe-names")
-    if base.count() <= SEQUENTIAL_NAMES:
-        return _sequential_names(base, per_file)
-    order = ["_scope", "safe", "file_path", "sheet_idx"]
-    scoped = base.withColumn("_scope", F.col("file_path") if per_file else F.lit(""))
-    ranked = with_position(scoped, order, "_g")
-    firsts = ranked.groupBy("_scope", "safe").agg(F.min("_g").alias("_f"))
-    k = F.col("_g") - F.col("_f") + 1
-    proposed = ranked.join(firsts, ["_scope", "safe"]).select(
-        "_scope", "file_path", "sheet_idx", "safe", k.alias("_k"),
-        F.when(k == 1, F.col("safe")).otherwise(_suffixed(F.col("safe"), k)).alias("target_name"),
-    )
-    proposed = stored_table(proposed, "sheet-names")
-    repeats = proposed.groupBy("_scope", "target_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    safes = proposed.select("_scope", F.col("safe").alias("target_name")).distinct()
-    taken = proposed.where(F.col("_k") > 1).select("_scope", "target_name").join(safes, ["_scope", "target_name"])
-    if repeats.isEmpty() and taken.isEmpty():
-        return proposed.select("file_path", "sheet_idx", "target_name")
-    return _sequential_names(base, per_file)
-
-
-def _sequential_names(base: DataFrame, per_file: bool) -> DataFrame:
-    grouped = base.select("file_path", "sheet_idx", "safe", clash_group(F.col("safe")).alias("_g"))
-    keys = ["file_path", "_g"] if per_file else ["_g"]
-    return grouped.groupBy(*keys).applyInPandas(
-        lambda pdf: assign_unique(pdf), "file_path string, sheet_idx int, target_name string"
-    )
+    scope = F.col("file_path") if per_file else F.lit("")
+    base = stored_table(named.select(scope.alias("_scope"), clash_group(F.col("safe")).alias("_group"),
+                                     "file_path", "sheet_idx", "safe"), "sheet-safe-names")
+    # A full-length name that ends in a number can be its own numbered form.
+    own_form = (F.length("safe") == MAX_SHEET_NAME) & F.col("safe").endswith(")")
+    groups = base.groupBy("_scope", "_group").agg(
+        ((F.min("safe") == F.max("safe")) & ~F.bool_or(own_form)).alias("_lone"))
+    grouped = base.join(groups, ["_scope", "_group"])
+
+    ranked = with_position(grouped.where("_lone").drop("_lone"), ["_scope", "safe", "file_path", "sheet_idx"], "_at")
+    firsts = ranked.groupBy("_scope", "safe").agg(F.min("_at").alias("_first"))
+    k = F.col("_at") - F.col("_first") + 1
+    lone = ranked.join(firsts, ["_scope", "safe"]).select(
+        "file_path", "sheet_idx", F.when(k == 1, F.col("safe")).otherwise(_suffixed(F.col("safe"), k)).alias("target_name"))
+    rest = grouped.where("NOT _lone").groupBy("_scope", "_group").applyInPandas(
+        assign_unique, "file_path string, sheet_idx int, target_name string")
+    return lone.unionByName(rest)

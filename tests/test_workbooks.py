@@ -310,3 +310,21 @@ def test_split_and_naming_laws(spark, data_root):
     again = safe.select("file_path", "sheet_idx", "safe_name", sanitize_sheet_name("safe_name").alias("twice"))
     changed = [r for r in again.collect() if r["safe_name"] != r["twice"]]
     assert all(len(r["safe_name"]) == 31 and r["safe_name"].endswith("'") for r in changed)
+
+
+def test_unique_names_with_one_very_common_name(spark):
+    safes = ["jan"] * 20_000 + ["feb", "feb(2)", "feb", "feb(3)", "feb"] + ["y" * 28 + "(2)"] * 3
+    rows = [(f"/f{i:06d}.xlsx", 0, s) for i, s in enumerate(safes)]
+    df = spark.createDataFrame(rows, "file_path string, sheet_idx int, safe string")
+    got = [r["target_name"] for r in sh.unique_names(df).orderBy("file_path").collect()]
+    assert got[:20_000] == ["jan"] + [f"jan({k})" for k in range(2, 20_001)]
+    assert got[20_000:] == ["feb", "feb(2)", "feb(3)", "feb(3)(2)", "feb(4)",
+                            "y" * 28 + "(2)", "y" * 28 + "(3)", "y" * 28 + "(4)"]
+
+
+def test_sheet_letters_of_large_indexes(spark):
+    from tabsieve.functions.names import sheet_letters
+
+    wanted = {0: "a", 25: "z", 26: "aa", 701: "zz", 702: "aaa", 475_253: "zzzz", 475_254: "aaaaa", 2**31 - 1: "fxshrxx"}
+    df = spark.createDataFrame([(i,) for i in wanted], "i int").select("i", sheet_letters("i").alias("letters"))
+    assert {r["i"]: r["letters"] for r in df.collect()} == wanted
