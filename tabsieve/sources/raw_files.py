@@ -95,9 +95,8 @@ def detect_encoding(files: DataFrame) -> DataFrame:
     return file_heads(files).mapInArrow(run, "file_path string, encoding string")
 
 
-def _with_encoding(files: DataFrame) -> DataFrame:
-    enc = detect_encoding(files)
-    return files.select("file_path", "content").join(enc, "file_path")
+def charset_of(content: bytes | None) -> str | None:
+    return None if content is None else guess_encoding(content[:HEAD_BYTES], len(content))
 
 
 def transcode_lines(files: DataFrame) -> DataFrame:
@@ -110,11 +109,11 @@ def transcode_lines(files: DataFrame) -> DataFrame:
         for batch in batches:
             paths = batch.column("file_path").to_pylist()
             contents = batch.column("content").to_pylist()
-            encs = batch.column("encoding").to_pylist()
-            for path, content, enc in zip(paths, contents, encs):
-                if content is None or enc is None:
+            for path, content in zip(paths, contents):
+                charset = charset_of(content)
+                if charset is None:
                     continue
-                lines = split_text_lines(decode_text(content, enc))
+                lines = split_text_lines(decode_text(content, charset))
                 for start in range(0, len(lines), LINE_BATCH):
                     chunk = lines[start:start + LINE_BATCH]
                     yield pa.RecordBatch.from_arrays(
@@ -124,7 +123,7 @@ def transcode_lines(files: DataFrame) -> DataFrame:
                         ["file_path", "line_no", "line"],
                     )
 
-    return _with_encoding(files).mapInArrow(run, "file_path string, line_no bigint, line string")
+    return files.select("file_path", "content").mapInArrow(run, "file_path string, line_no bigint, line string")
 
 
 def classify(content: bytes | None, charset: str | None) -> str:
@@ -143,15 +142,14 @@ def validate_files(files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = batch.column("content").to_pylist()
-            encs = batch.column("encoding").to_pylist()
-            status = [classify(c, e) for c, e in zip(contents, encs)]
+            status = [classify(c, charset_of(c)) for c in contents]
             sizes = [None if c is None else len(c) for c in contents]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("file_path"), pa.array(status, pa.string()), pa.array(sizes, pa.int64())],
                 ["file_path", "status", "size_bytes"],
             )
 
-    return _with_encoding(files).mapInArrow(run, "file_path string, status string, size_bytes bigint")
+    return files.select("file_path", "content").mapInArrow(run, "file_path string, status string, size_bytes bigint")
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:

@@ -80,3 +80,10 @@ def test_split_text_lines():
     assert rf.split_text_lines("a\n") == ["a"]
     assert rf.split_text_lines("a\n\n") == ["a", ""]
     assert rf.split_text_lines("a\r\nb") == ["a", "b"]
+
+
+def test_decoding_reads_contents_in_one_pass(spark):
+    files = spark.createDataFrame([("/a.txt", bytearray(b"x"))], "file_path string, content binary")
+    for result in (rf.transcode_lines(files), rf.validate_files(files)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
