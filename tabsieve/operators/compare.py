@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .clean import first_of_identical, first_per_key
@@ -72,6 +72,23 @@ def status_counts(labelled: DataFrame) -> DataFrame:
     return totals.select(F.inline(pairs))
 
 
+def key_status_counts(a: DataFrame, b: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """``(mode, status, rows)``: how many keys are in A, in B or in both, for several keys at once.
+
+    ``keys`` names each mode and its key, all of one type; rows with a null key are left out.
+    Each key carries one flag for each side through a single aggregate, so nothing is joined.
+    """
+    keyed = F.array(*[F.struct(F.lit(mode).alias("mode"), key.alias("key")) for mode, key in keys.items()])
+    sides = a.select(F.inline(keyed)).withColumn("side", F.lit(1)).unionByName(
+        b.select(F.inline(keyed)).withColumn("side", F.lit(2)))
+    seen = sides.where("key IS NOT NULL").groupBy("mode", "key").agg(F.bit_or("side").alias("sides"))
+    flags = {"a_only": 1, "both": 3, "b_only": 2}
+    counts = [F.struct(F.lit(mode).alias("mode"), F.lit(status).alias("status"),
+                       F.count_if((F.col("mode") == mode) & (F.col("sides") == flags[status])).alias("rows"))
+              for mode in keys for status in STATUSES]
+    return seen.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def union_distinct(a: DataFrame, b: DataFrame, fields: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
     """A then B, keeping the first of identical rows; ``side`` tells which list it came from.
 

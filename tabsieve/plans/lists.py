@@ -7,7 +7,7 @@ the result as a DataFrame; the ``run_*`` functions also write it out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compare as cmp
@@ -265,15 +265,13 @@ def list_compare_ignore_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_summary(spark: SparkSession, folder: str) -> DataFrame:
-    a, b = members_rows(spark, folder), prior_rows(spark, folder)
-    per_mode = [
-        cmp.status_counts(compare_lists(a, b, mode)).select(F.lit(mode).alias("mode"), "status", "rows")
-        for mode in COMPARE_MODES
-    ]
-    out = per_mode[0]
-    for df in per_mode[1:]:
-        out = out.unionByName(df)
-    return out
+    """Sizes of the three parts of every comparison."""
+    def key(a_keys: list[str], drop_blank_key: bool = False) -> Column:
+        found = F.array(*a_keys)
+        return F.when(F.col(a_keys[0]) != "", found) if drop_blank_key else found
+
+    keys = {mode: key(**options) for mode, options in COMPARE_MODES.items()}
+    return cmp.key_status_counts(members_rows(spark, folder), prior_rows(spark, folder), keys)
 
 
 def list_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +285,8 @@ SKETCH_LG_K = 16
 
 def approx_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct keys of each list and of both, from mergeable HLL sketches (no shuffle of keys)."""
-    a = members(spark, folder).where(F.col("c0") != "").select("c0")
-    b = prior(spark, folder).where(F.col("c0") != "").select("c0")
+    a = members_rows(spark, folder).where(F.col("c0") != "").select("c0")
+    b = prior_rows(spark, folder).where(F.col("c0") != "").select("c0")
     sa = a.agg(F.hll_sketch_agg("c0", SKETCH_LG_K).alias("s"))
     sb = b.agg(F.hll_sketch_agg("c0", SKETCH_LG_K).alias("s"))
     both = sa.select(F.lit(1).alias("_j"), F.col("s").alias("sa")).join(

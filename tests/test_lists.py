@@ -6,6 +6,7 @@ import pytest
 
 from tabsieve.operators import compare as cmp
 from tabsieve.operators import match
+from tabsieve.plans import lists
 from tabsieve.plans.lists import compare_lists
 from tabsieve.sources.lines import clean_list, split_fields
 
@@ -172,3 +173,12 @@ def test_cleaning_and_key_dedup_are_idempotent(spark, data_root):
     rerun = first_per_key(keyed, ["c0"], ["file_path", "line_no"])
     assert sorted(map(tuple, keyed.collect())) == sorted(map(tuple, rerun.collect()))
     assert keyed.select("c0").distinct().count() == keyed.count()
+
+
+def test_estimated_overlap_is_close_to_the_exact_one(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    keys = [{r["c0"] for r in rows(spark, folder).select("c0").distinct().collect()} - {""}
+            for rows in (lists.members_rows, lists.prior_rows)]
+    exact = (len(keys[0]), len(keys[1]), len(keys[0] & keys[1]))
+    estimate = tuple(lists.approx_list_overlap(spark, folder).first())
+    assert all(abs(e - x) <= 0.03 * x for e, x in zip(estimate, exact))
