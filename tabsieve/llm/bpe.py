@@ -19,11 +19,11 @@ import json
 import math
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -51,6 +51,11 @@ def byte_symbols() -> list[str]:
     return [symbols[b] for b in range(256)]
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class Remembered(dict):
     """A dict that computes missing values and starts afresh once it is full."""
 
@@ -99,8 +104,8 @@ class WordBpe:
                 form = token.removesuffix(end) + WORD_END * token.endswith(end)
                 self.automaton.add_word(form, (number, len(form)))
         self.automaton.make_automaton()
-        self.word_ids = Remembered(lambda word: np.array(self.encode_word(word), "<i4").tobytes())
-        self.chunk_ids = Remembered(lambda chunk: b"".join(map(self.word_ids.__getitem__, self.word.findall(chunk))))
+        self.word_ids = Remembered(lambda word: packed_ids(self.encode_word(word)))
+        self.chunk_ids = Remembered(self.encode_chunk)
 
     def _separate(self, pair: tuple[int, int], before: float = math.inf) -> bool:
         """Whether no merge of rank under ``before`` joins two neighbouring tokens across their border.
@@ -120,10 +125,13 @@ class WordBpe:
         plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
         text = (word if plain else "".join([self.byte_symbols[b] for b in word.encode("utf-8", "replace")])) + WORD_END
         last: list[tuple[int, int] | None] = [None] * len(text)
+        separate = self.separate
         for end, match in self.automaton.iter(text):
             if last[end] is None:
-                before = end - match[1]
-                if before < 0 or (last[before] is not None and self.separate[last[before][0], match[0]]):
+                token, length = match
+                if length > end:
+                    last[end] = match
+                elif (previous := last[end - length]) and separate[previous[0], token]:
                     last[end] = match
         ids, at = [], len(text) - 1
         while at >= 0:
@@ -132,6 +140,12 @@ class WordBpe:
             at -= length
         return ids[::-1]
 
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a run of characters without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.word_ids[chunk]
+        return b"".join(map(self.word_ids.__getitem__, self.word.findall(chunk)))
+
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens: composed, lower-cased character by character, split."""
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -145,7 +159,7 @@ class WordBpe:
             return self.encode_plain(text)
         parts, at = [], 0
         for mark in self.marks.finditer(text):
-            parts += [self.encode_plain(text[at:mark.start()]), np.array([self.special[mark[0]]], "<i4").tobytes()]
+            parts += [self.encode_plain(text[at:mark.start()]), packed_ids([self.special[mark[0]]])]
             at = mark.end()
         return b"".join([*parts, self.encode_plain(text[at:])])
 
