@@ -1,8 +1,9 @@
 """Text quality by compression: which kind of text does a document compress like?
 
 Two zstandard dictionaries are built, one from texts labelled good and one from
-texts labelled bad. A document is compressed with both; the difference of the
-two sizes, divided by the length, is positive for good text. A logistic curve
+texts labelled bad. A document is compressed with both, in blocks that each start afresh,
+so that all of a long text is compared with the dictionaries and not with its own
+beginning; the difference of the two sizes, divided by the length, is positive for good text. A logistic curve
 fitted on labelled texts outside the dictionaries turns it into a probability.
 """
 
@@ -22,6 +23,7 @@ from .arrow import texts
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
 PIECE, PIECES = 400, 3  # characters and number of the pieces that a labelled text gives to a dictionary
+BLOCK = 2_000  # bytes of a text that are compressed together
 SHORT = 100  # bytes added to each length, so that a few bytes decide little in short texts
 
 
@@ -43,7 +45,8 @@ class SizeDifference:
 
     def __call__(self, text: str) -> float:
         raw = text.encode("utf-8", "replace")
-        return (len(self.bad.compress(raw)) - len(self.good.compress(raw))) / (len(raw) + SHORT)
+        blocks = (raw[at:at + BLOCK] for at in range(0, len(raw), BLOCK))
+        return sum(len(self.bad.compress(b)) - len(self.good.compress(b)) for b in blocks) / (len(raw) + SHORT)
 
 
 def trained(pieces: list[str]) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,17 @@ def test_no_labels_know_no_language_and_no_quality(spark):
     assert {r[0] for r in text.select(quality.quality_score(F.col("t"), quality.fit_quality(none))).collect()} == {0.5}
 
 
+def test_all_of_a_long_text_is_rated():
+    """Made-up words of two kinds: length does not wear the difference off, and the start alone does not decide."""
+    pick = random.Random(5)
+    good, bad = (["".join(pick.choices("abcdefghij", k=8)) for _ in range(2000)] for _ in range(2))
+    text = lambda words, count: " ".join(pick.choices(words, k=count))
+    difference = quality.SizeDifference(quality.QualityModel(" ".join(good).encode(), " ".join(bad).encode()))
+    assert difference(text(good, 50_000)) > 0.8 * difference(text(good, 200)) > 0
+    assert difference(text(bad, 50_000)) < 0.8 * difference(text(bad, 200)) < 0
+    assert difference(text(bad, 5_000) + text(good, 50_000)) > 0.5 * difference(text(good, 200))
+
+
 def test_sample_is_bounded_and_repeatable(spark):
     rows = spark.range(20_000).withColumn("label", (F.col("id") % 4 == 0).cast("int"))
     sample = bounded_sample(rows, "label", "id", 1000)
