@@ -5,6 +5,10 @@ neighbouring hashes the smallest is selected, the rightmost among equals. Any pa
 ``GRAM + WINDOW - 1`` words that two texts share therefore leaves a common hash in both
 fingerprints, wherever it stands, and the kept positions tell where.
 
+Scripts without spaces between words, and words too long to be words, count character by
+character, so a passage inside them is found as well. Short texts are hashed by words and
+by characters, since an edit can touch all of their few runs of words.
+
 Run hashes and window minima are built by doubling: the hash of four words joins two
 hashes of two, and the minimum of four values is the smaller of two minima. That takes
 two passes over the array instead of four lookups for each word.
@@ -22,6 +26,12 @@ from ..session import stored_table
 GRAM = WINDOW = 4
 POSITION_BITS = 24
 
+# In both classes one comparison with a range spares most characters the rest.
+SPACE = r"[ \t\n\x0B\f\r\x{85}\x{A0}[\x{1680}-\x{3000}&&[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]]]"
+UNSPACED = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
+LONGEST_WORD = 32  # characters
+SHORT_TEXT = 2 * (GRAM + WINDOW - 1)  # words; from here on, half of a text is a passage that leaves a common hash
+
 # Documents whose ids agree but for these low bits are handled together.
 NEIGHBOUR_BITS = 8
 
@@ -42,13 +52,22 @@ def full_runs(values: Column, length: int) -> Column:
     return let(values, lambda v: F.slice(v, 1, F.greatest(F.size(v) - (length - 1), F.lit(1))))
 
 
+def units(text: Column) -> Column:
+    """The words of a text, or its characters where words are not told apart; both for a short text."""
+    words = F.split(text, SPACE)
+    fine = F.flatten(F.transform(words, lambda word: F.when((F.length(word) > LONGEST_WORD) | word.rlike(UNSPACED), F.split(word, ""))
+                                 .otherwise(F.array(word))))
+    found = F.when(text.rlike(UNSPACED) | text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), fine).otherwise(words)
+    return let(found, lambda u: F.when(F.size(u) < SHORT_TEXT, F.concat(u, F.split(text, ""))).otherwise(u))
+
+
 def selected(text: Column) -> Column:
-    """Selected hashes in text order as ``array<long>``, with their word positions in the low bits.
+    """Selected hashes in text order as ``array<long>``, with their positions in the low bits.
 
     The position is stored inverted, so that the smaller of two equal hashes is the one further right.
     """
     last = (1 << POSITION_BITS) - 1
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), r"[ \n\r\t]"), lambda word: F.xxhash64(word))
+    words = F.transform(units(F.coalesce(text, F.lit(""))), lambda word: F.xxhash64(word))
     grams = full_runs(paired(paired(words, 1, F.xxhash64), 2, F.xxhash64), GRAM)
     placed = F.transform(grams, lambda gram, at: gram.bitwiseAND(F.lit(~last)).bitwiseOR(F.lit(last) - at % last))
     return F.array_distinct(full_runs(paired(paired(placed, 1, F.least), 2, F.least), WINDOW))
@@ -57,8 +76,9 @@ def selected(text: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """``array<struct<position:long,hash:long>>``: selected hashes and the positions of their first words.
 
-    A text shorter than one window gives one entry, also if it is empty; null counts as
-    empty. Positions count single white-space characters and repeat after 16.7 million words.
+    An empty text gives one entry; null counts as empty. Positions count single white-space
+    characters, and each character of unspaced scripts and over-long words; those of a short
+    text's characters follow its words. They repeat after 16.7 million.
     """
     last = (1 << POSITION_BITS) - 1
     return F.transform(selected(text), lambda x: F.struct((F.lit(last) - x.bitwiseAND(F.lit(last))).alias("position"),

@@ -108,6 +108,21 @@ def test_fingerprint_selects_rightmost_minima(spark):
         assert known[-1] in picked
 
 
+def test_edited_texts_without_spaces_and_short_ones_stay_alike(spark):
+    """Made-up texts whose end is replaced, and passages that stand elsewhere in another text."""
+    pick = random.Random(6)
+    run = lambda first, count: "".join(chr(first + pick.randrange(40)) for _ in range(count))
+    pairs = []
+    for first in (0x4E00, 0x3042, 0x0E01, 0x20000, 0x61):
+        text = run(first, 400)
+        pairs += [(text, text[:300] + run(first, 100)), (text, run(first, 33) + text[100:300] + run(first, 50))]
+    words = [run(0x61, 5) for _ in range(60)]
+    pairs += [("\u3000".join(words), "\u3000".join(words[:45])), ("one short sentence here", "one short sentence gone"), ("singleword", "singlewort")]
+    own = lambda name: fingerprints.hashes(fingerprints.selected(F.col(name)))
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", fingerprints.likeness(own("a"), own("b")).alias("near")).collect()
+    assert all(r["near"] > 0.3 for r in found), [(r["a"][:10], r["near"]) for r in found]
+
+
 def test_next_documents(spark):
     keys = [5, 9, 255, 256, 70_000, 1 << 40, None, -3]
     rows = spark.createDataFrame([(k, f"text {k}") for k in keys], "doc_id long, text string")
