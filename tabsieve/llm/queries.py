@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir, stored_table
 from ..sources.tables import read_table
-from . import bpe, fingerprints, html_text, language, minhash, packing, quality, unigram, vectors, warc
+from . import bpe, centroids, divergence, fingerprints, html_text, language, minhash, packing, quality, secrets, unigram, vectors, warc
 from .sample import bounded_sample
 
 # Labelled texts that a classifier is fitted on, per label.
@@ -126,3 +126,25 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         digest(F.col("picked")).alias("fingerprint"), digest(F.col("edited_picked")).alias("edited_fingerprint"),
         fingerprints.likeness(own, fingerprints.hashes(F.col("edited_picked"))).alias("near_edited"),
         F.coalesce(fingerprints.likeness(own, fingerprints.hashes(F.col("next_picked"))), F.lit(0.0)).alias("near_next"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which ones."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and a digest of the cluster's centroid."""
+    clustered = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms and all spans."""
+    found = read_table(spark, folder, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    known = F.filter("found", lambda f: f["kind"] != "literal")
+    count = lambda kind: F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
