@@ -10,11 +10,13 @@ last tokens back from the end gives the exact ids, in time linear in the length
 of the word, however long it is.
 
 The tokenizer file is read by the driver and broadcast (a vocabulary of a few MB);
-words are encoded once per Python worker and remembered in a bounded table.
+words are encoded once per Python worker and remembered in a table of bounded size.
+Decoding needs only the texts of the tokens, so its workers never build the encoder.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 import os
@@ -22,6 +24,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -30,6 +33,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .arrow import list_array, texts
 
@@ -39,8 +43,14 @@ WORD_END = "\ue000"
 # Characters at which Python splits words but the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
-# Words remembered by one Python worker before it starts afresh.
-CACHE_WORDS = 800_000
+# Bytes that one Python worker uses to remember words, and pairs of tokens, before it starts
+# afresh; and what an entry takes besides its text.
+REMEMBERED_BYTES = 160 << 20
+PAIR_BYTES = 40 << 20
+ENTRY_BYTES = 160
+
+# Characters beyond this are private or unassigned in every version of Unicode.
+ASSIGNED = 0x40000
 
 
 def byte_symbols() -> list[str]:
@@ -57,31 +67,67 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 class Remembered(dict):
-    """A dict that computes missing values and starts afresh once it is full."""
+    """Values by word, computed when first asked for; starts afresh once it would take more than ``limit`` bytes."""
 
-    def __init__(self, compute: Callable, limit: int = CACHE_WORDS):
+    def __init__(self, compute: Callable, limit: int | None = None):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.held, self.limit = compute, 0, limit or REMEMBERED_BYTES
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.compute(key)
+        self.held += ENTRY_BYTES + 8 * len(key)  # a character takes up to 4 bytes, and so do the ids for it
+        if self.held > self.limit:
             self.clear()
-        value = self[key] = self.compute(key)
+            self.held = 0
+        self[key] = value
         return value
 
 
+class Definition(NamedTuple):
+    """A tokenizer's JSON file with what this Python's Unicode tables don't know.
+
+    ``changed`` maps characters to their normal form, ``kinds`` to a character that is
+    split like them: a letter, a digit or a sign.
+    """
+
+    text: str
+    names: pa.Array
+    changed: dict[int, str]
+    kinds: dict[int, str]
+
+
+def split_pattern(data: dict) -> regex.Pattern:
+    """The pattern by which a tokenizer file splits texts into words."""
+    pattern = next(p["pattern"]["Regex"] for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+    return regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+
+
+@functools.lru_cache(2)
+def read_definition(text: str) -> Definition:
+    """Token texts by id, and how the tokenizer treats characters that are newer than Python's Unicode tables."""
+    data, library = json.loads(text), Tokenizer.from_str(text)
+    names = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+    new = [c for c in map(chr, range(ASSIGNED)) if unicodedata.category(c) == "Cn"]
+    normal = library.normalizer.normalize_str(".".join(new)).split(".")
+    # A letter stays in one word with a letter before it, a sign with a sign, a digit with nothing.
+    pairs = {before: library.pre_tokenizer.pre_tokenize_str(" ".join(before + c[0] for c in normal)) for before in "a!"}
+    whole = {before: {start // 3 for _, (start, end) in pieces if end - start == 2} for before, pieces in pairs.items()}
+    found = {c: next((kind for kind in "a!" if i in whole[kind]), "0") for i, c in enumerate(new)}
+    letter, digit = regex.compile(r"\p{L}"), regex.compile(r"\p{N}")
+    known = {c: "a" if letter.match(c) else "0" if digit.match(c) else "!" for c in new}
+    return Definition(text, pa.array([names.get(i) for i in range(max(names) + 1)]),
+                      {ord(c): n for c, n in zip(new, normal) if n != c}, {ord(c): kind for c, kind in found.items() if kind != known[c]})
+
+
 class WordBpe:
     """A lower-casing BPE tokenizer with word-end tokens, read from its JSON file."""
 
-    def __init__(self, definition: str):
-        data = json.loads(definition)
+    def __init__(self, definition: Definition):
+        data = json.loads(definition.text)
         end = data["model"]["end_of_word_suffix"]
         vocab = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
-        self.names = pa.array([names.get(i) for i in range(max(names) + 1)])
-        split = next(p["pattern"]["Regex"] for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.word = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        self.word, self.changed, self.kinds = split_pattern(data), definition.changed, definition.kinds
         self.marks = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self.byte_symbols = byte_symbols()
 
@@ -96,7 +142,7 @@ class WordBpe:
             if whole not in self.left and a in self.left and b in self.left and self._separate((a, b), rank):
                 self.left[whole] = [(whole, math.inf), (a, rank), *self.left[a][1:]]
                 self.right[whole] = [(whole, math.inf), (b, rank), *self.right[b][1:]]
-        self.separate = Remembered(self._separate, 1_000_000)
+        self.separate = Remembered(self._separate, PAIR_BYTES)
 
         self.automaton = ahocorasick.Automaton()
         for token, number in vocab.items():
@@ -104,8 +150,7 @@ class WordBpe:
                 form = token.removesuffix(end) + WORD_END * token.endswith(end)
                 self.automaton.add_word(form, (number, len(form)))
         self.automaton.make_automaton()
-        self.word_ids = Remembered(lambda word: packed_ids(self.encode_word(word)))
-        self.chunk_ids = Remembered(self.encode_chunk)
+        self.ids = Remembered(self.encode_chunk)
 
     def _separate(self, pair: tuple[int, int], before: float = math.inf) -> bool:
         """Whether no merge of rank under ``before`` joins two neighbouring tokens across their border.
@@ -140,18 +185,27 @@ class WordBpe:
             at -= length
         return ids[::-1]
 
+    def words(self, chunk: str) -> list[str]:
+        """The words that a run of characters is split into."""
+        if chunk.isascii() or not self.kinds:
+            return self.word.findall(chunk)
+        return [chunk[slice(*found.span())] for found in self.word.finditer(chunk.translate(self.kinds))]
+
     def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a run of characters without white space."""
+        """Ids of a run of characters without white space; a word split from it is itself such a run."""
         if chunk.isascii() and chunk.isalpha():
-            return self.word_ids[chunk]
-        return b"".join(map(self.word_ids.__getitem__, self.word.findall(chunk)))
+            return packed_ids(self.encode_word(chunk))
+        words = self.words(chunk)
+        if words == [chunk]:
+            return packed_ids(self.encode_word(chunk.translate(self.changed)))
+        return b"".join(map(self.ids.__getitem__, words))
 
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens: composed, lower-cased character by character, split."""
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if SEPARATORS.search(text):
-            return b"".join(map(self.word_ids.__getitem__, self.word.findall(text)))
-        return b"".join(map(self.chunk_ids.__getitem__, text.split()))
+            return b"".join(map(self.ids.__getitem__, self.words(text)))
+        return b"".join(map(self.ids.__getitem__, text.split()))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
@@ -163,27 +217,22 @@ class WordBpe:
             at = mark.end()
         return b"".join([*parts, self.encode_plain(text[at:])])
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Token texts joined by spaces, as a file without a decoder section defines it."""
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
-
 
 _loaded: dict[int, WordBpe] = {}
 
 
 def loaded(definition: Broadcast) -> WordBpe:
     """This worker's tokenizer, built once for all its tasks."""
-    text = definition.value
-    key = hash(text)
+    key = hash(definition.value.text)
     if key not in _loaded:
-        _loaded[key] = WordBpe(text)
+        _loaded[key] = WordBpe(definition.value)
     return _loaded[key]
 
 
 def tokenizer_file(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Broadcast a tokenizer's JSON file; by default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(read_definition(file.read()))
 
 
 def token_ids(text: Column, definition: Broadcast) -> Column:
@@ -199,12 +248,16 @@ def token_ids(text: Column, definition: Broadcast) -> Column:
 
 
 def decoded_text(ids: Column, definition: Broadcast) -> Column:
-    """The text that a column of token ids decodes to, special tokens included."""
+    """The text that a column of token ids decodes to, special tokens included; null ids count as none.
+
+    Token texts are joined by spaces, as a tokenizer file without a decoder section defines it.
+    """
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = loaded(definition)
+        names = definition.value.names
         for batch in batches:
-            yield tokenizer.decode(pc.if_else(batch.is_valid(), batch, pa.scalar([], batch.type)))
+            ids = pc.if_else(batch.is_valid(), batch, pa.scalar([], batch.type))
+            yield pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), " ")
 
     return decode(ids)

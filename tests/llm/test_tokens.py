@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -38,6 +39,27 @@ def test_ids_and_decoded_text_equal_the_library(spark, word_bpe):
         assert row["back"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_characters_newer_than_pythons_tables_are_split_like_the_library_does(word_bpe):
+    with open(word_bpe, encoding="utf-8") as file:
+        encoder = bpe.WordBpe(bpe.read_definition(file.read()))
+    library, pick = Tokenizer.from_file(word_bpe), random.Random(1)
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["x" + c + "'s1" + c for c in characters if unicodedata.category(c) == "Cn"]
+    texts += ["".join(pick.choices(characters, k=4)) + "a" for _ in range(3000)]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        if not any(unicodedata.combining(c) for c in text):
+            assert np.frombuffer(encoder.encode(text), "<i4").tolist() == expected.ids, ascii(text)
+
+
+def test_forgetting_words_changes_nothing(word_bpe, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 2000)
+    monkeypatch.setattr(bpe, "PAIR_BYTES", 2000)
+    with open(word_bpe, encoding="utf-8") as file:
+        encoder = bpe.WordBpe(bpe.read_definition(file.read()))
+    text = " ".join([*random_words(500), "b" * 5000])
+    assert np.frombuffer(encoder.encode(text), "<i4").tolist() == Tokenizer.from_file(word_bpe).encode(text, add_special_tokens=False).ids
+
+
 def test_unigram_counts_equal_the_library(spark):
     pieces = unigram.vocabulary(spark)
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *[(f"<0x{b:02X}>", 0.0) for b in range(256)], *pieces.value], 0, True))
