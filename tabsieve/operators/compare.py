@@ -7,7 +7,7 @@ both sides hold one row per key, the join cannot fan out or skew.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +89,22 @@ def key_status_counts(a: DataFrame, b: DataFrame, keys: dict[str, Column]) -> Da
     return seen.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def field_changes(old: DataFrame, new: DataFrame, key: str, fields: Mapping[str, str], order: Sequence[str] = ORDER) -> DataFrame:
+    """``(key, field, old_value, new_value)`` for each field that differs between two states of a list.
+
+    ``fields`` gives the reported name of each compared column. Of a key's rows the first
+    counts on either side; blank keys and keys of one side only give no row. Both states go
+    through one aggregate, so nothing is joined. Fields are texts and not null.
+    """
+    sides = [side.where(F.col(key) != "").select(F.lit(n).alias("_side"), key, F.struct(*order, *fields).alias("_row"))
+             for n, side in enumerate((old, new))]
+    before, after = (F.min(F.when(F.col("_side") == n, F.col("_row"))).alias(f"_{n}") for n in (0, 1))
+    kept = sides[0].unionByName(sides[1]).groupBy(key).agg(before, after).where("_0 IS NOT NULL AND _1 IS NOT NULL")
+    cells = F.array(*[F.struct(F.lit(name).alias("field"), F.col("_0")[c].alias("old_value"), F.col("_1")[c].alias("new_value"))
+                      for c, name in fields.items()])
+    return kept.select(key, F.inline(F.filter(cells, lambda x: x["old_value"] != x["new_value"])))
+
+
 def union_distinct(a: DataFrame, b: DataFrame, fields: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
     """A then B, keeping the first of identical rows; ``side`` tells which list it came from.
 

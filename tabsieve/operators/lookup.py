@@ -71,3 +71,37 @@ def lookup_counts(lines: DataFrame, records: DataFrame, salt: str, col: str = "l
         F.col("distinct_numbers").cast("bigint"),
         F.col("matched").cast("bigint"),
     )
+
+
+def token_flags(records: DataFrame, *groups: str) -> DataFrame:
+    """One row per token: ``flag`` is Y if any of its records has Y, else N. ``groups`` keep e.g. days apart."""
+    return records.groupBy("token", *groups).agg(F.max("flag").alias("flag"))
+
+
+def flag_rows(rows: DataFrame, number: str, records: DataFrame, salt: str) -> DataFrame:
+    """Every row of a list with ``flag`` and ``matched`` from the records of its ``number``.
+
+    Tokens are reduced to one flag each first, so no row is doubled. Rows without a
+    number, which can be most of a list, don't take part in the join; they are unmatched
+    like numbers without a record, and unmatched rows have the flag N.
+    """
+    with_number = rows.where(F.col(number).isNotNull()).withColumn("_token", salted_token(number, salt))
+    flags = token_flags(records).select(F.col("token").alias("_token"), F.col("flag").alias("_flag"))
+    found = with_number.join(flags, "_token", "left").drop("_token")
+    return found.unionByName(rows.where(F.col(number).isNull()).withColumn("_flag", F.lit(None).cast("string"))).select(
+        *rows.columns, F.coalesce("_flag", F.lit("N")).alias("flag"), F.col("_flag").isNotNull().alias("matched"))
+
+
+ABSENT = "absent"
+
+
+def flag_changes(numbers: DataFrame, old: DataFrame, new: DataFrame, salt: str) -> DataFrame:
+    """``(mobile, old_flag, new_flag)`` of the numbers whose flag differs between two sets of records.
+
+    A number without records is ``absent``. Both sets are reduced to one row per token
+    together, and only tokens that changed are looked up.
+    """
+    days = token_flags(old.withColumn("_day", F.lit(0)).unionByName(new.withColumn("_day", F.lit(1))), "_day")
+    flag = lambda day: F.coalesce(F.max(F.when(F.col("_day") == day, F.col("flag"))), F.lit(ABSENT))
+    changed = days.groupBy("token").agg(flag(0).alias("old_flag"), flag(1).alias("new_flag")).where("old_flag <> new_flag")
+    return tokens(numbers, salt).join(changed, "token").select(F.col("number").alias("mobile"), "old_flag", "new_flag")

@@ -73,6 +73,16 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int, name: str = "pos") -
     return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def first_rows_of_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str], n: int, name: str = "pos") -> DataFrame:
+    """The ``n`` first rows of every group in ``order`` with their 1-based position in it.
+
+    Each task drops the rows beyond the first ``n`` of a group before the shuffle, so a
+    group's size doesn't matter.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return df.withColumn(name, place).where(F.col(name) <= n).withColumn(name, F.col(name).cast("bigint"))
+
+
 def slice_rows(df: DataFrame, order: Sequence[str], offset: int, count: int, name: str = "pos") -> DataFrame:
     """Rows at positions ``offset + 1 .. offset + count`` in ``order``."""
     if offset < 0 or count < 0:

@@ -78,6 +78,19 @@ def used_columns(headers: DataFrame, key: str, filter_columns: Sequence[str]) ->
     return headers.select(*SHEET, F.when(F.size(picked) > 0, picked).otherwise(F.col("header")).alias("columns"))
 
 
+def used_places(headers: DataFrame, key: str, filter_columns: Sequence[str]) -> DataFrame:
+    """Headers with ``places``: 0-based positions of the cells that ``used_columns`` keeps."""
+    wanted = F.transform("header", lambda h: F.coalesce(h.isin(key, *filter_columns), F.lit(False)))
+    every = F.transform("header", lambda _h, i: i)
+    picked = F.filter(every, lambda i: F.get(wanted, i))
+    return headers.withColumn("places", F.when(F.size(picked) > 0, picked).otherwise(every))
+
+
+def cells_at(cells: str, places: str, fill: str | None = PLACEHOLDER) -> Column:
+    """The cells at the given positions; missing and NULL ones become ``fill``."""
+    return F.transform(places, lambda i: F.coalesce(F.get(F.col(cells), i), F.lit(fill)))
+
+
 # ---- joins across the sheets of each workbook --------------------------------
 
 def keyed_sheets(heads: DataFrame, sheets: DataFrame, key: str) -> DataFrame:

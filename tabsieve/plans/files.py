@@ -22,3 +22,8 @@ def transcode_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return rf.validate_files(_files(spark, folder))
+
+
+def clean_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inbox file cleaned in its own charset, unusable ones with their status."""
+    return rf.clean_files(_files(spark, folder))

@@ -8,7 +8,7 @@ are one file per target, written by the executors.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,12 +19,13 @@ from ..operators import compare as cmp
 from ..operators import edit, match
 from ..operators import sheets as sh
 from ..operators.order import with_position
-from ..sinks.text import delimited_text, write_lines
+from ..sinks.text import delimited_text, write_line_files, write_lines
 from ..sinks.xlsx import write_workbooks
 from ..sources import raw_files as rf
 from ..sources import snapshot as snap
 from ..sources import workbooks as wb
-from ..sources.lines import ORDER, clean_lines, clean_list, field_names, trimmed_fields
+from ..session import stored_table
+from ..sources.lines import ORDER, clean_lines, clean_list, field_names, max_width, trimmed_fields
 from . import workbooks as wplans
 from .lists import COMPARE_MODES, rows_per_part
 
@@ -60,8 +61,14 @@ def run_match(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, how: str,
 
 
 def run_compare(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, mode: str, width: int = 5,
-                sep: str = "&&") -> dict[str, int]:
-    """Three-way comparison written as ``status=a_only|both|b_only`` folders; returns their sizes."""
+                sep: str = "&&", b_width: int | None = None) -> dict[str, int]:
+    """Three-way comparison written as ``status=a_only|both|b_only`` folders; returns their sizes.
+
+    Whole rows, and rows without ignored columns, are compared only if both lists have the same width.
+    """
+    width, b_width = width or max_width(a_lines, sep), (b_width or width) or max_width(b_lines, sep)
+    if mode in ("whole_row", "ignore_columns"):
+        cmp.check_same_width(field_names(width), field_names(b_width))
     a = trimmed_fields(a_lines, width, sep)
     b = trimmed_fields(b_lines, width, sep)
     labelled = cmp.compare(a, b, **COMPARE_MODES[mode])
@@ -72,6 +79,18 @@ def run_compare(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, mode: str,
     return {s: int(counts.get(s, 0)) for s in cmp.STATUSES}
 
 
+def run_field_changes(old_lines: DataFrame, new_lines: DataFrame, out_dir: str, fields: Mapping[str, str], key: str = "c0",
+                      sep: str = "&&") -> dict[str, int]:
+    """Write each changed field as ``key, field, old, new``; returns the number of changes per field."""
+    width = 1 + max(int(c[1:]) for c in [key, *fields])
+    old, new = (trimmed_fields(lines, width, sep) for lines in (old_lines, new_lines))
+    changes = stored_table(cmp.field_changes(old, new, key, fields), "field-changes")
+    text = delimited_text([key, "field", "old_value", "new_value"], sep)
+    write_lines(changes.select(key, "field", text.alias("text")), out_dir, [key, "field"], bom=False)
+    counts = {r["field"]: r["count"] for r in changes.groupBy("field").count().collect()}  # one row for each field
+    return {name: counts.get(name, 0) for name in fields.values()}
+
+
 def run_union(a_lines: DataFrame, b_lines: DataFrame, out_dir: str, a_width: int, b_width: int,
               sep: str = "&&") -> int:
     """Stack two lists of equal width, first occurrences only, A's rows first."""
@@ -113,9 +132,9 @@ def run_split(lines: DataFrame, out_dir: str, width: int, rows_per_file: int | N
 
 
 def run_transcode(files: DataFrame, out_dir: str) -> int:
-    """Decode raw files to UTF-8 text, one folder per source file; returns lines written."""
+    """Decode raw files to UTF-8 text, one file per source file; returns lines written."""
     lines = rf.transcode_lines(files)
-    rf.write_decoded(lines, out_dir)
+    write_line_files(lines, out_dir)
     return lines.count()
 
 

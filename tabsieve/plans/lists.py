@@ -297,3 +297,11 @@ def approx_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
     est_u = F.hll_sketch_estimate(F.hll_union("sa", "sb")).cast("double")
     overlap = F.greatest(F.lit(0.0), F.least(est_a + est_b - est_u, F.least(est_a, est_b)))
     return both.select(est_a.alias("a_keys"), est_b.alias("b_keys"), overlap.alias("both_keys"))
+
+
+MEMBER_FIELD_NAMES = {"c1": "name", "c2": "town", "c3": "phone", "c4": "tier"}
+
+
+def list_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each field of a member that changed since the earlier export, with its old and new value."""
+    return cmp.field_changes(prior_rows(spark, folder), members_rows(spark, folder), "c0", MEMBER_FIELD_NAMES)

@@ -160,6 +160,15 @@ WITH {A}, {B_PRIOR}, u AS (SELECT 'a' AS side, * FROM a UNION ALL SELECT 'b', *
 SELECT side, {COLS} FROM u QUALIFY row_number() OVER (PARTITION BY c0, c1, c2, c3, c4 ORDER BY side, file_path, line_no) = 1
 """
 
+LIST_FIELD_CHANGES = f"""
+WITH {A}, {B_PRIOR},
+n AS (SELECT * FROM a WHERE c0 <> '' QUALIFY row_number() OVER (PARTITION BY c0 ORDER BY file_path, line_no) = 1),
+o AS (SELECT * FROM b WHERE c0 <> '' QUALIFY row_number() OVER (PARTITION BY c0 ORDER BY file_path, line_no) = 1),
+f AS (SELECT o.c0, unnest(['name', 'town', 'phone', 'tier']) AS field, unnest([o.c1, o.c2, o.c3, o.c4]) AS old_value,
+             unnest([n.c1, n.c2, n.c3, n.c4]) AS new_value FROM o JOIN n USING (c0))
+SELECT * FROM f WHERE old_value <> new_value
+"""
+
 EXPECTED_SQL = {
     "scan_lines": SCAN_LINES,
     "load_stats": LOAD_STATS,
@@ -194,4 +203,5 @@ EXPECTED_SQL = {
     "list_compare_ignore_columns": LIST_COMPARE_IGNORE_COLUMNS,
     "compare_summary": COMPARE_SUMMARY,
     "list_union": LIST_UNION,
+    "list_field_changes": LIST_FIELD_CHANGES,
 }

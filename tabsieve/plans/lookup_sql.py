@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ..functions.tokens import TOKEN_ALPHABET
+from .sql import cleaned_list
 
 _WS = r"[\s\x{0b}\p{Z}\x{1c}-\x{1f}\x{85}]"
 
@@ -95,6 +96,23 @@ SELECT count(*) AS input_lines, count(number) AS valid_numbers, count(number) -
 FROM lines
 """
 
+MEMBER_PHONE_FLAGS = f"""
+WITH {RECORDS}, {cleaned_list("member_lines", 5, "a")},
+m AS (SELECT file_path, line_no, c0, {NUMBER.replace('line', 'c3')} AS mobile FROM a),
+f AS (SELECT token, max(flag) AS flag FROM ok_records WHERE day = '20261231' GROUP BY token)
+SELECT m.*, coalesce(f.flag, 'N') AS flag, f.flag IS NOT NULL AS matched FROM m LEFT JOIN f ON f.token = {token('mobile')}
+"""
+
+NUMBER_FLAG_CHANGES = f"""
+WITH {RECORDS}, {_DISTINCT},
+t AS (SELECT number AS mobile, {token('number')} AS token FROM nums),
+f AS (SELECT day, token, max(flag) AS flag FROM ok_records GROUP BY day, token),
+c AS (SELECT mobile, coalesce(o.flag, 'absent') AS old_flag, coalesce(n.flag, 'absent') AS new_flag FROM t
+      LEFT JOIN (SELECT * FROM f WHERE day = '20261229') o USING (token)
+      LEFT JOIN (SELECT * FROM f WHERE day = '20261231') n USING (token))
+SELECT * FROM c WHERE old_flag <> new_flag
+"""
+
 EXPECTED_SQL = {
     "normalize_numbers": NORMALIZE_NUMBERS,
     "salted_tokens": SALTED_TOKENS,
@@ -103,4 +121,6 @@ EXPECTED_SQL = {
     "snapshot_load": SNAPSHOT_LOAD,
     "number_lookup": NUMBER_LOOKUP,
     "lookup_summary": LOOKUP_SUMMARY,
+    "member_phone_flags": MEMBER_PHONE_FLAGS,
+    "number_flag_changes": NUMBER_FLAG_CHANGES,
 }

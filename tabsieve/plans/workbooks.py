@@ -6,16 +6,18 @@ and ``sheet_rows`` and returns a DataFrame over every workbook at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import auto_names, file_base_name, sanitize_sheet_name
 from ..functions.predicates import Cond, condition, groups_filter
 from ..functions.text import clean_cell, ztrim
 from ..operators import sheets as sh
-from ..operators.order import with_position
+from ..operators.order import first_rows_of_groups, with_position
+from ..session import stored_table
 from ..sources import workbooks as wb
 from ..sources.tables import read_table
 
@@ -338,6 +340,93 @@ def merge_workbooks_from(c: Collection) -> DataFrame:
                       F.when(rows > 0, "merged").otherwise("skipped_empty").alias("status"))
 
 
+PREVIEW_ROWS = 100
+
+
+def sheet_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first raw rows of every sheet under positional column names."""
+    c = Collection.read(spark, folder)
+    ok = wb.file_status(c.files).where(F.col("status") == "ok")
+    rows = c.rows.join(ok, "file_path", "left_semi")
+    widths = rows.groupBy(*SHEET).agg(F.max(F.size("cells")).alias("_w"))
+    return first_rows_of_groups(rows, SHEET, ["row_idx"], PREVIEW_ROWS).join(widths, SHEET).select(
+        *ROW, "pos", auto_names("sheet_idx", "_w").alias("names"), wb.pad_cells("cells", F.col("_w"), "").alias("cells"))
+
+
+EXPORT_GROUPS = [
+    [Cond("age", "gte", "30"), Cond("city", "contains", "moor")],
+    [Cond("name", "startswith", "Ka"), Cond("age", "lt", "30")],
+]
+
+
+def sheet_filter_export_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet filtered by two groups of conditions, with the key and the filter's columns only."""
+    return used_cells(Collection.read(spark, folder), EXPORT_GROUPS, "id")
+
+
+def used_cells(c: Collection, groups: Sequence[Sequence[Cond]], key: str) -> DataFrame:
+    """Filtered data rows with the names and cells of the key and the filter's columns.
+
+    Their positions are found once for each sheet. A sheet with none of them keeps all its columns.
+    """
+    rows = c.usable_rows()
+    heads = sh.used_places(wb.headers(rows), key, [cond.column for group in groups for cond in group])
+    data = rows.join(heads, SHEET).where(F.col("row_idx") > F.col("header_row"))
+    return sh.filter_rows(data, groups).select(
+        *ROW, sh.cells_at("header", "places", None).alias("names"), sh.cells_at("cells", "places").alias("cells"))
+
+
+SELECTED_SHEETS = ("members", "bills")
+
+
+def selected_sheets(c: Collection, names: Sequence[str]) -> DataFrame:
+    """Catalogue rows of the sheets with one of the given names, usable or not."""
+    return c.catalog().where(F.col("sheet_name").isin(*names))
+
+
+def split_selected_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the chosen sheets as they are written to workbooks of their own."""
+    c = Collection.read(spark, folder)
+    return auto_named_rows(c, selected_sheets(c, SELECTED_SHEETS).where("usable"))
+
+
+def auto_named_rows(c: Collection, chosen: DataFrame) -> DataFrame:
+    """Cleaned rows of the chosen sheets with positional names and gap-free row numbers."""
+    if chosen.isEmpty():
+        raise ValueError("no chosen sheet is usable")
+    numbered = with_position(sh.clean_sheets(wb.rows_of(c.rows, chosen)), ROW, "_at")
+    firsts = numbered.groupBy(*SHEET).agg(F.min("_at").alias("_first"))
+    return numbered.join(firsts, SHEET).select(
+        *ROW, (F.col("_at") - F.col("_first") + 1).alias("row_no"), auto_names("sheet_idx", F.size("cells")).alias("names"), "cells")
+
+
+MERGE_KEYWORD = "data"
+
+
+def merge_workbooks_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of merging the sheets whose names hold a keyword, first rows as headers."""
+    return filtered_merge(Collection.read(spark, folder), F.col("sheet_name").contains(MERGE_KEYWORD))
+
+
+def filtered_merge(c: Collection, picked: Column) -> DataFrame:
+    """Every usable sheet with its target name, data rows and status in a merge of the ``picked`` ones.
+
+    Fails if nothing would be merged.
+    """
+    usable = stored_table(c.usable().withColumn("_picked", F.coalesce(picked, F.lit(False))), "usable-sheets")
+    chosen = usable.where("_picked").drop("_picked")
+    counts = sh.clean_sheets(wb.rows_of(c.rows, chosen)).groupBy(*SHEET).agg(F.count("*").alias("_n"))
+    n = F.coalesce("_n", F.lit(0))
+    status = (F.when(~F.col("_picked"), "filtered_out").when(n == 0, "skipped_empty").when(n == 1, "skipped_header_only")
+              .otherwise("merged"))
+    manifest = usable.join(merge_names(chosen), SHEET, "left").join(counts, SHEET, "left").select(
+        *SHEET, "target_name", F.when(F.col("_picked"), F.greatest(n - 1, F.lit(0))).alias("rows"), status.alias("status"))
+    manifest = stored_table(manifest, "merge-manifest")
+    if manifest.where("status = 'merged'").isEmpty():
+        raise ValueError("no sheet to merge")
+    return manifest
+
+
 def split_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable sheet: its own workbook's name, promoted header and data row count."""
     c = Collection.read(spark, folder)

@@ -297,6 +297,43 @@ c AS (SELECT file_path, n, count(*) AS cnt FROM e GROUP BY ALL)
 SELECT file_path FROM ns WHERE file_path NOT IN (SELECT c.file_path FROM c JOIN ns USING (file_path) WHERE c.cnt = ns.n)
 """
 
+_LETTERS = """CASE WHEN sheet_idx < 26 THEN chr(97 + sheet_idx)
+     WHEN sheet_idx < 702 THEN chr(96 + sheet_idx // 26) || chr(97 + sheet_idx % 26) END"""
+
+
+def _auto_names(width: str) -> str:
+    return f"list_transform(range(1, {width} + 1), lambda i: {_LETTERS} || CAST(i AS VARCHAR))"
+
+
+SHEET_PREVIEW = f"""
+WITH {BASE},
+s AS (SELECT r.*, max(len(cells)) OVER (PARTITION BY file_path, sheet_idx) AS width,
+             row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) AS pos
+      FROM sheet_rows r JOIN (SELECT file_path FROM fs WHERE status = 'ok') USING (file_path))
+SELECT {KEY}, pos, {_auto_names('width')} AS names, list_transform(range(1, width + 1), lambda i: coalesce(cells[i], '')) AS cells
+FROM s WHERE pos <= 100
+"""
+
+_WANTED = "list_filter(range(1, len(header) + 1), lambda i: coalesce(header[i] IN ('id', 'age', 'city', 'name'), false))"
+_GROUP_1 = f"""(({pos('age')} > 0 OR {pos('city')} > 0) AND ({pos('age')} = 0 OR {num_cmp('age', '>=', 30)})
+                AND ({pos('city')} = 0 OR {txt(f"contains({t('city')}, 'moor')")}))"""
+_GROUP_2 = f"""(({pos('age')} > 0 OR {pos('name')} > 0) AND ({pos('age')} = 0 OR {num_cmp('age', '<', 30)})
+                AND ({pos('name')} = 0 OR {txt(f"starts_with({t('name')}, 'Ka')")}))"""
+
+SHEET_FILTER_EXPORT_GROUPS = f"""
+WITH {BASE}, w AS (SELECT *, {_WANTED} AS wanted FROM data),
+p AS (SELECT *, CASE WHEN len(wanted) > 0 THEN wanted ELSE range(1, len(header) + 1) END AS places FROM w)
+SELECT {KEY}, list_transform(places, lambda i: header[i]) AS names, list_transform(places, lambda i: coalesce(cells[i], '-')) AS cells
+FROM p WHERE {_GROUP_1} OR {_GROUP_2} OR ({pos('age')} = 0 AND {pos('city')} = 0 AND {pos('name')} = 0)
+"""
+
+SPLIT_SELECTED_SHEETS = f"""
+WITH {BASE}, chosen AS (SELECT ur.* FROM ur JOIN usable u USING (file_path, sheet_idx) WHERE u.sheet_name IN ('members', 'bills')),
+{_clean('chosen')}
+SELECT {KEY}, row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) AS row_no,
+       {_auto_names('len(cells)')} AS names, cells FROM cleaned
+"""
+
 EXPECTED_SQL = {
     "workbook_catalog": WORKBOOK_CATALOG,
     "catalog_summary": CATALOG_SUMMARY,
@@ -320,6 +357,9 @@ EXPECTED_SQL = {
     "sheets_concat_common": SHEETS_CONCAT_COMMON,
     "sheet_shape_check": SHEET_SHAPE_CHECK,
     "split_sheets": SPLIT_SHEETS,
+    "split_selected_sheets": SPLIT_SELECTED_SHEETS,
+    "sheet_preview": SHEET_PREVIEW,
+    "sheet_filter_export_groups": SHEET_FILTER_EXPORT_GROUPS,
     "stack_sheets_across_workbooks": STACK_SHEETS_ACROSS_WORKBOOKS,
     "sanitize_sheet_names": SANITIZE_SHEET_NAMES,
     "sheets_sharing_no_column": SHEETS_SHARING_NO_COLUMN,

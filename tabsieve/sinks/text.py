@@ -82,6 +82,18 @@ def delimited_text(fields: Sequence[str], sep: str) -> F.Column:
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
 
 
+def write_line_files(lines: DataFrame, out_dir: str) -> None:
+    """Write a line list ``(file_path, line_no, line)`` as UTF-8 text, one file for each source file.
+
+    Each file lies in a folder named after its source path. Characters that a folder name
+    can't hold are escaped, so no two sources share a file, and reading the folder as
+    partitioned text gives the paths back. Lines end with LF, and null lines are empty.
+    """
+    (lines.select("file_path", "line_no", F.coalesce("line", F.lit("")).alias("value"))
+     .repartition("file_path").sortWithinPartitions("file_path", "line_no")
+     .select("file_path", "value").write.mode("overwrite").partitionBy("file_path").text(out_dir))
+
+
 def concat_parts(spark: SparkSession, parts_dir: str, target: str) -> None:
     """Concatenate a folder's part files, in name order, into one file (JVM side)."""
     jvm = spark.sparkContext._jvm

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import any_nonblank, clean_cell, field, split_literal, ztrim
@@ -33,22 +33,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Text files as a line list, numbering lines within each file.
 
-    Spark splits large files; each split's block start plus the scan's
-    increasing id restores the order of lines inside a file. The ids depend on
-    how files are split, so the scan is stored once before it is numbered. ``line_sep``
-    fixes the terminator (by default LF, CRLF and CR all end a line).
+    A line ends at LF, CRLF or CR, or only at ``line_sep`` if given; a terminator at the end
+    of a file starts no new line, and a byte-order mark at its start is dropped.
+    """
+    return _numbered_lines(spark, path, F.col("_metadata.file_path"), line_sep)
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of ``sinks.text.write_line_files`` as a line list under the paths of their source files."""
+    return _numbered_lines(spark, path, F.col("file_path").cast("string"), None)
+
+
+def _numbered_lines(spark: SparkSession, path: str, file_path: Column, line_sep: str | None) -> DataFrame:
+    """Lines numbered from 1 within each file.
+
+    Spark splits large files; each split's start plus the scan's increasing id restores
+    the order of lines inside a file. The ids depend on how files are split, so the scan
+    is stored once before it is numbered.
     """
     reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
     raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_blk_start"),
+        file_path.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_scan_id"),
         F.col("value").alias("line"),
     )
-    raw = stored_table(raw, "text-lines")
-    ranked = with_position(
-        raw.withColumn("_ord", F.col("_scan_id")), ["file_path", "_blk_start", "_ord"], "_pos"
-    )
+    ranked = with_position(stored_table(raw, "text-lines"), ["file_path", "_split_start", "_scan_id"], "_pos")
     firsts = ranked.groupBy("file_path").agg(F.min("_pos").alias("_first"))
     return ranked.join(firsts, "file_path").select(
         "file_path", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"

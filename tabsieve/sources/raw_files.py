@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import CELL_SPACES
+
 # Bytes of a file's head that decide its charset.
 HEAD_BYTES = 200_000
 
@@ -56,9 +58,10 @@ def guess_encoding(head: bytes | None, total: int | None) -> str | None:
 
 
 def decode_text(content: bytes, charset: str) -> str:
-    """The whole content as text; each undecodable sequence becomes U+FFFD; no leading BOM."""
+    """The whole content as text without its byte-order mark; each undecodable sequence becomes U+FFFD."""
     text = content.decode(charset, errors="replace")
-    return text[1:] if text.startswith("\ufeff") else text
+    marked = charset in ("utf-8-sig", "utf-16")  # these drop the mark themselves
+    return text if marked else text.removeprefix("\ufeff")
 
 
 def split_text_lines(text: str) -> list[str]:
@@ -152,15 +155,45 @@ def validate_files(files: DataFrame) -> DataFrame:
     return files.select("file_path", "content").mapInArrow(run, "file_path string, status string, size_bytes bigint")
 
 
+def encoded(lines: list[str], charset: str, content: bytes) -> bytes:
+    """Lines, each followed by LF, in a file's own charset with the byte-order mark that ``content`` starts with."""
+    text = "".join(line + "\n" for line in lines)
+    if charset == "utf-16":
+        little = content.startswith(codecs.BOM_UTF16_LE)
+        return (codecs.BOM_UTF16_LE if little else codecs.BOM_UTF16_BE) + text.encode("utf-16-le" if little else "utf-16-be", "replace")
+    return text.encode(charset, "replace")
+
+
+def clean_content(content: bytes | None) -> tuple[str, str | None, int | None, bytes | None]:
+    """A file's status, charset, number of kept lines and cleaned content; the last two only if it is valid."""
+    charset = charset_of(content)
+    status = classify(content, charset)
+    if status != "valid":
+        return status, charset, None, None
+    trimmed = (line.strip(CELL_SPACES) for line in split_text_lines(decode_text(content, charset)))
+    kept = [line for line in dict.fromkeys(trimmed) if line]
+    return status, charset, len(kept), encoded(kept, charset, content)
+
+
+def clean_files(files: DataFrame) -> DataFrame:
+    """``(file_path, status, encoding, lines, content)``: each file cleaned in its own charset.
+
+    Lines are trimmed, blank ones dropped and the first of equal ones kept, within one file.
+    Unusable files keep their row, without content. A file is one row and stays in one task.
+    """
+    kinds = pa.schema([("file_path", pa.string()), ("status", pa.string()), ("encoding", pa.string()), ("lines", pa.int64()), ("content", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("file_path"), batch.column("content")):
+                row = dict(zip(kinds.names, (path.as_py(), *clean_content(content.as_py()))))
+                yield pa.RecordBatch.from_pylist([row], kinds)
+
+    return files.select("file_path", "content").mapInArrow(run, "file_path string, status string, encoding string, lines long, content binary")
+
+
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` as ``(file_path, content, modified_at)``."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
         F.col("path").alias("file_path"), "content", F.col("modificationTime").alias("modified_at")
     )
-
-
-def write_decoded(lines: DataFrame, out_dir: str) -> None:
-    """Write decoded lines as UTF-8 text, one folder per source file, in line order."""
-    (lines.withColumn("source", F.regexp_replace("file_path", "[^A-Za-z0-9._-]", "_"))
-     .repartition("source").sortWithinPartitions("source", "line_no")
-     .select("source", "line").write.mode("overwrite").partitionBy("source").text(out_dir))
