@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import file_base_name, sanitize_sheet_name
@@ -20,7 +20,8 @@ from ..operators import edit, match
 from ..operators import sheets as sh
 from ..operators.order import with_position
 from ..sinks.text import delimited_text, write_line_files, write_lines
-from ..sinks.xlsx import write_workbooks
+from ..sinks.targets import own_targets, safe_name, safe_path, write_files
+from ..sinks.xlsx import MAX_ROWS, write_workbooks
 from ..sources import raw_files as rf
 from ..sources import snapshot as snap
 from ..sources import workbooks as wb
@@ -146,6 +147,18 @@ def run_snapshot_load(replies: DataFrame, area_codes: DataFrame, day: str, store
     return {r["partition"]: r["count"] for r in stored.groupBy("partition").count().collect()}
 
 
+def run_clean_inbox(files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Clean every file and write it back in its own charset, each to a path of its own.
+
+    Returns the written files ``(file_path, target, lines)`` and those set aside ``(file_path, status)``.
+    """
+    cleaned = stored_table(rf.clean_files(files).withColumn("target", safe_path("file_path")), "cleaned-files")
+    valid = cleaned.where("status = 'valid'")
+    write_files(valid, out_dir)
+    return {"written": valid.select("file_path", "target", "lines"),
+            "set_aside": cleaned.where("status <> 'valid'").select("file_path", "status")}
+
+
 # ---- workbooks --------------------------------------------------------------
 
 def run_catalog(coll: wplans.Collection, out_path: str) -> dict[str, int]:
@@ -157,16 +170,21 @@ def run_catalog(coll: wplans.Collection, out_path: str) -> dict[str, int]:
     return {r["status"]: r["n"] for r in per}
 
 
-def _stem(path_col: str) -> F.Column:
-    """The source path without ``.xlsx``; another suffix stays as ``_xlsm``, so that equal names never meet."""
-    folder = F.regexp_replace(F.regexp_replace(F.col(path_col), r"[^/]*$", ""), "^/+", "")
-    other = F.regexp_extract(path_col, r"\.([^./]*)$", 1)
-    return F.concat(folder, file_base_name(path_col), F.when(other.isin("", "xlsx"), "").otherwise(F.concat(F.lit("_"), other)))
+def _book_targets(books: DataFrame, label: str) -> DataFrame:
+    """``(file_path, target)``: ``folder/book-label.xlsx`` for each input workbook, no two alike."""
+    wanted = F.concat(safe_path(F.regexp_replace("file_path", r"(?i)\.xls[xm]$", "")), F.lit(f"-{label}.xlsx"))
+    return own_targets(books.select("file_path").distinct(), ["file_path"], wanted,
+                       F.concat(safe_path("file_path"), F.lit(f"/{label}.xlsx")))
 
 
-def _target(path_col: str, suffix: str) -> F.Column:
-    """An output file path mirroring the source path."""
-    return F.concat(_stem(path_col), F.lit(suffix))
+def _sheet_targets(sheets: DataFrame) -> DataFrame:
+    """``(file_path, sheet_idx, target)``: ``folder/book-sheet.xlsx`` for each sheet, no two alike."""
+    folder = safe_path(F.regexp_replace("file_path", r"[^/]*$", "x"))
+    folder = F.substr(folder, F.lit(1), F.length(folder) - 1)
+    sheet = F.concat(safe_name("sheet_name"), F.lit(".xlsx"))
+    wanted = F.concat(folder, safe_name(file_base_name("file_path")), F.lit("-"), sheet)
+    own = F.concat(safe_path("file_path"), F.lit("/"), (F.col("sheet_idx") + 1).cast("string"), F.lit("-"), sheet)
+    return own_targets(sheets, ["file_path", "sheet_idx"], wanted, own)
 
 
 def _sheet_names(sheets: DataFrame) -> DataFrame:
@@ -175,16 +193,24 @@ def _sheet_names(sheets: DataFrame) -> DataFrame:
 
 
 def run_sheet_filter_export(coll: wplans.Collection, out_dir: str,
-                            groups: Sequence[Sequence[Cond]] = wplans.EXPORT_FILTER) -> list:
-    """Each input workbook's usable sheets, filtered, as one output workbook with header rows kept."""
-    data = sh.filter_rows(coll.data(), groups)
-    body = data.select("file_path", "sheet_idx", "row_idx", sh.with_placeholders(data).alias("cells"))
-    heads = wb.headers(coll.usable_rows()).select("file_path", "sheet_idx", F.col("header_row").alias("row_idx"),
-                                                  F.col("header").alias("cells"))
-    names = _sheet_names(coll.sheets)
-    table = heads.unionByName(body).join(names, ["file_path", "sheet_idx"]).select(
-        _target("file_path", "-filtered.xlsx").alias("target"), F.col("target_name").alias("sheet_name"),
-        "sheet_idx", "row_idx", "cells")
+                            groups: Sequence[Sequence[Cond]] = wplans.EXPORT_FILTER, key: str | None = None) -> list:
+    """Each input workbook's usable sheets, filtered, as one output workbook with header rows kept.
+
+    With ``key`` only that column and those of the filter are exported, all of a sheet that has none.
+    """
+    heads = wb.headers(coll.usable_rows())
+    if key is None:
+        data = sh.filter_rows(coll.data(), groups)
+        body = data.select("file_path", "sheet_idx", "row_idx", sh.with_placeholders(data).alias("cells"))
+        heads = heads.withColumn("names", F.col("header"))
+    else:
+        body = wplans.used_cells(coll, groups, key).drop("names")
+        heads = sh.used_places(heads, key, [cond.column for group in groups for cond in group])
+        heads = heads.withColumn("names", sh.cells_at("header", "places", None))
+    heads = heads.select("file_path", "sheet_idx", F.col("header_row").alias("row_idx"), F.col("names").alias("cells"))
+    table = (heads.unionByName(body).join(_sheet_names(coll.sheets), ["file_path", "sheet_idx"])
+             .join(_book_targets(heads, "filtered"), "file_path")
+             .select("target", F.col("target_name").alias("sheet_name"), "sheet_idx", "row_idx", "cells"))
     return write_workbooks(table, out_dir, keep_row_numbers=True).collect()
 
 
@@ -196,8 +222,8 @@ def run_sheets_join(coll: wplans.Collection, out_dir: str, how: str = "inner") -
     head = joined.select("file_path", "names").dropDuplicates(["file_path"]).select(
         "file_path", F.struct(F.lit(0).alias("h"), F.lit(None).cast("array<bigint>").alias("r")).alias("_o"),
         F.col("names").alias("cells"))
-    table = head.unionByName(body).select(
-        _target("file_path", f"-{how}.xlsx").alias("target"), F.lit("joined").alias("sheet_name"),
+    table = head.unionByName(body).join(_book_targets(head, how), "file_path").select(
+        "target", F.lit("joined").alias("sheet_name"),
         F.lit(0).alias("sheet_idx"), F.col("_o").alias("row_idx"), "cells")
     return write_workbooks(table, out_dir).collect()
 
@@ -212,8 +238,8 @@ def run_concat_all(coll: wplans.Collection, out_dir: str) -> list:
         "file_path", F.struct(F.lit(None).cast("string").alias("source_sheet"), F.lit(None).cast("int").alias("sheet_idx"),
                               F.lit(None).cast("bigint").alias("row_idx")).alias("_o"),
         F.concat(F.array(F.lit("source_sheet")), F.col("names")).alias("cells"))
-    table = head.unionByName(body).select(
-        _target("file_path", "-stacked.xlsx").alias("target"), F.lit("stacked").alias("sheet_name"),
+    table = head.unionByName(body).join(_book_targets(head, "stacked"), "file_path").select(
+        "target", F.lit("stacked").alias("sheet_name"),
         F.lit(0).alias("sheet_idx"), F.col("_o").alias("row_idx"), "cells")
     return write_workbooks(table, out_dir).collect()
 
@@ -261,12 +287,8 @@ def run_split_sheets(coll: wplans.Collection, out_dir: str) -> dict:
     usable = coll.usable()
     cleaned = sh.clean_sheets(wb.rows_of(coll.rows, usable))
     heads = sh.promote_header(cleaned)
-    file_safe = F.regexp_replace(F.col("sheet_name"), r'[/\\:*?"<>|]', "_")
-    alike = F.row_number().over(Window.partitionBy("file_path", F.lower(file_safe)).orderBy("sheet_idx"))
-    turn = F.when(alike > 1, F.concat(F.lit("~"), alike.cast("string"))).otherwise("")
-    target = F.concat(_stem("file_path"), F.lit("-"), file_safe, turn, F.lit(".xlsx"))
-    meta = usable.join(heads, ["file_path", "sheet_idx"]).select(
-        "file_path", "sheet_idx", "header_row", "names", target.alias("target"),
+    meta = usable.join(heads, ["file_path", "sheet_idx"]).join(_sheet_targets(usable), ["file_path", "sheet_idx"]).select(
+        "file_path", "sheet_idx", "header_row", "names", "target",
         sanitize_sheet_name("sheet_name").alias("safe"))
     head_rows = meta.select("target", F.col("safe").alias("sheet_name"), F.lit(0).alias("sheet_idx"),
                             F.lit(0).cast("bigint").alias("row_idx"), F.col("names").alias("cells"))
@@ -277,6 +299,46 @@ def run_split_sheets(coll: wplans.Collection, out_dir: str) -> dict:
     return {"written": [r.asDict() for r in written], "skipped_empty": skipped}
 
 
+def run_split_selected(coll: wplans.Collection, out_dir: str, names: Sequence[str] = wplans.SELECTED_SHEETS) -> dict:
+    """The sheets with one of the given names, cleaned, each as its own workbook under positional column names.
+
+    Returns what was written, and the chosen sheets that were not, with the reason. Fails if none can be.
+    """
+    chosen = stored_table(wplans.selected_sheets(coll, names), "chosen-sheets")
+    body = stored_table(wplans.auto_named_rows(coll, chosen.where("usable")), "chosen-rows")
+    head = body.where("row_no = 1").select("file_path", "sheet_idx", F.lit(0).cast("long").alias("row_no"), F.col("names").alias("cells"))
+    table = (head.unionByName(body.select("file_path", "sheet_idx", "row_no", "cells"))
+             .join(_sheet_targets(chosen.where("usable")), ["file_path", "sheet_idx"])
+             .join(chosen.select("file_path", "sheet_idx", sanitize_sheet_name("sheet_name").alias("sheet_name")), ["file_path", "sheet_idx"]))
+    written = write_workbooks(table, out_dir, row_order="row_no").collect()
+    reason = F.when(~F.col("non_empty"), "no rows").when(F.col("has_merged"), "merged cells").otherwise("blank")
+    skipped = chosen.join(head, ["file_path", "sheet_idx"], "left_anti").select("file_path", "sheet_idx", "sheet_name", reason.alias("reason"))
+    return {"written": [r.asDict() for r in written], "skipped": [r.asDict() for r in skipped.collect()]}
+
+
+def run_merge_filtered(coll: wplans.Collection, out_dir: str, keyword: str = wplans.MERGE_KEYWORD, test: str = "contains",
+                       file_name: str = "merged.xlsx") -> dict:
+    """Merge the sheets whose names pass a test into one workbook, each under its first row as header.
+
+    Returns the stored manifest, the files that could not be read with the reason, and the number
+    of sheets, which is checked against the written workbook.
+    """
+    manifest = wplans.filtered_merge(coll, wplans.name_test(F.col("sheet_name"), test, keyword))
+    merged = manifest.where("status = 'merged'")
+    cleaned = sh.clean_sheets(wb.rows_of(coll.rows, merged))
+    heads = sh.promote_header(cleaned).select("file_path", "sheet_idx", "header_row", "names")
+    rows = cleaned.join(heads, ["file_path", "sheet_idx"]).join(merged, ["file_path", "sheet_idx"])
+    table = rows.select(F.lit(file_name).alias("target"), F.col("target_name").alias("sheet_name"),
+                        F.struct("file_path", "sheet_idx").alias("_sheet"), "row_idx",
+                        F.when(F.col("row_idx") == F.col("header_row"), F.col("names")).otherwise(F.col("cells")).alias("cells"))
+    written = write_workbooks(table, out_dir, sheet_order="_sheet").select(F.size("sheets").alias("sheets")).first()
+    # A sheet with more rows than fit on one goes on on further sheets.
+    expected = merged.agg(F.sum(F.ceil((F.col("rows") + 1) / MAX_ROWS))).first()[0]
+    if written["sheets"] != expected:
+        raise RuntimeError(f"merged workbook has {written['sheets']} sheets, expected {expected}")
+    return {"manifest": manifest, "skipped_files": wb.file_status(coll.files).where(F.col("status") != "ok"), "sheets": expected}
+
+
 def run_stack_across(coll: wplans.Collection, out_dir: str, sheet_name: str = wplans.STACK_SHEET,
                      file_name: str = "stacked.xlsx") -> list:
     """The same-named sheet of every workbook consolidated into one sheet, with its source file."""

@@ -8,16 +8,18 @@ longer ones continue on sheets named ``name (2)``, ``name (3)``...
 
 from __future__ import annotations
 
+import itertools
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .targets import complete_file, file_system
+
 MAX_ROWS = 1_048_576
 
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
@@ -161,38 +163,23 @@ def write_workbooks(
     to one task, sorted by sheet and row order.
     """
     base = out_dir.rstrip("/")
+    _, opened = file_system(df.sparkSession, base)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        fs, root = pafs.FileSystem.from_uri(base if "://" in base else "file://" + base)
-        fs.create_dir(root, recursive=True)
-        current = None
-        stream = out = None
-        sheet_key = None
+        fs, root = opened()
+        rows = itertools.chain.from_iterable(
+            zip(batch[target], batch[sheet_order], batch[sheet], batch[row_order], batch[cells]) for batch in batches)
         done = []
-
-        def finish():
-            if stream is not None:
+        for name, book in itertools.groupby(rows, key=lambda row: row[0]):
+            with complete_file(fs, f"{root}/{name}") as out:
+                stream = WorkbookStream(out)
+                for (_, title), sheet_rows in itertools.groupby(book, key=lambda row: row[1:3]):
+                    stream.start_sheet(title)
+                    for *_, number, values in sheet_rows:
+                        texts = [None if v is None else str(v) for v in (values if values is not None else [])]
+                        stream.add_row(texts, int(number) if keep_row_numbers else None)
                 stream.close()
-                out.close()
-                done.append((current, f"{base}/{current}", stream.sheet_names, stream.total_rows))
-
-        for batch in batches:
-            for t, s_name, s_ord, r, c in zip(batch[target], batch[sheet], batch[sheet_order], batch[row_order],
-                                              batch[cells]):
-                if t != current:
-                    finish()
-                    current = t
-                    target_path = f"{root}/{t}"
-                    fs.create_dir(target_path.rsplit("/", 1)[0], recursive=True)
-                    out = fs.open_output_stream(target_path)
-                    stream = WorkbookStream(out)
-                    sheet_key = None
-                if (s_ord, s_name) != sheet_key:
-                    stream.start_sheet(s_name)
-                    sheet_key = (s_ord, s_name)
-                values = [None if v is None else str(v) for v in (c if c is not None else [])]
-                stream.add_row(values, int(r) if keep_row_numbers else None)
-        finish()
+            done.append((name, f"{base}/{name}", stream.sheet_names, stream.total_rows))
         yield pd.DataFrame(done, columns=["target", "path", "sheets", "rows"])
 
     ordered = (df.select(target, sheet, sheet_order, row_order, cells)
