@@ -5,9 +5,14 @@ neighbouring hashes the smallest is selected, the rightmost among equals. Any pa
 ``GRAM + WINDOW - 1`` words that two texts share therefore leaves a common hash in both
 fingerprints, wherever it stands, and the kept positions tell where.
 
-Scripts without spaces between words, and words too long to be words, count character by
-character, so a passage inside them is found as well. Short texts are hashed by words and
-by characters, since an edit can touch all of their few runs of words.
+White space of any amount separates words and counts for nothing else. Scripts without
+spaces between words, and words too long to be words, count character by character, so a
+passage inside them is found as well.
+
+An edit can touch all of the few runs of words in a short text. Fingerprints therefore also
+hold hashes of runs of characters, all of them in a text of a few words and a share that
+falls with the cube of its length in others, so that texts of similar length are always
+comparable. In a text of ``FADED`` words less than one is left, and longer ones go without.
 
 Run hashes and window minima are built by doubling: the hash of four words joins two
 hashes of two, and the minimum of four values is the smaller of two minima. That takes
@@ -30,7 +35,9 @@ POSITION_BITS = 24
 SPACE = r"[ \t\n\x0B\f\r\x{85}\x{A0}[\x{1680}-\x{3000}&&[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]]]"
 UNSPACED = r"[\x{E00}-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
 LONGEST_WORD = 32  # characters
-SHORT_TEXT = 2 * (GRAM + WINDOW - 1)  # words; from here on, half of a text is a passage that leaves a common hash
+SHORT = GRAM + WINDOW  # words; shorter texts keep all runs of characters
+FADED = 4 * SHORT
+SHARES = 1 << 20
 
 # Documents whose ids agree but for these low bits are handled together.
 NEIGHBOUR_BITS = 8
@@ -53,32 +60,45 @@ def full_runs(values: Column, length: int) -> Column:
 
 
 def units(text: Column) -> Column:
-    """The words of a text, or its characters where words are not told apart; both for a short text."""
-    words = F.split(text, SPACE)
+    """The words of a text, or its characters where words are not told apart."""
+    words = F.split(text, SPACE + "+")
     fine = F.flatten(F.transform(words, lambda word: F.when((F.length(word) > LONGEST_WORD) | word.rlike(UNSPACED), F.split(word, ""))
                                  .otherwise(F.array(word))))
-    found = F.when(text.rlike(UNSPACED) | text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), fine).otherwise(words)
-    return let(found, lambda u: F.when(F.size(u) < SHORT_TEXT, F.concat(u, F.split(text, ""))).otherwise(u))
+    return F.when(text.rlike(UNSPACED) | text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), fine).otherwise(words)
 
 
-def selected(text: Column) -> Column:
-    """Selected hashes in text order as ``array<long>``, with their positions in the low bits.
+def winnowed(values: Column, before: Column) -> Column:
+    """Selected hashes of the runs of ``values``, with their positions after ``before`` others in the low bits.
 
     The position is stored inverted, so that the smaller of two equal hashes is the one further right.
     """
     last = (1 << POSITION_BITS) - 1
-    words = F.transform(units(F.coalesce(text, F.lit(""))), lambda word: F.xxhash64(word))
-    grams = full_runs(paired(paired(words, 1, F.xxhash64), 2, F.xxhash64), GRAM)
-    placed = F.transform(grams, lambda gram, at: gram.bitwiseAND(F.lit(~last)).bitwiseOR(F.lit(last) - at % last))
+    hashed = F.transform(values, lambda value: F.xxhash64(value))
+    grams = full_runs(paired(paired(hashed, 1, F.xxhash64), 2, F.xxhash64), GRAM)
+    placed = F.transform(grams, lambda gram, at: gram.bitwiseAND(F.lit(~last)).bitwiseOR(F.lit(last) - (at + before) % last))
     return F.array_distinct(full_runs(paired(paired(placed, 1, F.least), 2, F.least), WINDOW))
 
 
+def selected(text: Column) -> Column:
+    """Selected hashes in text order as ``array<long>``, with their positions in the low bits."""
+    text = F.coalesce(text, F.lit(""))
+
+    def with_characters(found: Column) -> Column:
+        count = F.size(found)
+        share = F.lit(SHARES) * F.pow(F.lit(SHORT) / F.greatest(count, F.lit(SHORT)), F.lit(3))
+        fine = F.filter(winnowed(F.split(F.regexp_replace(text, SPACE + "+", ""), ""), count),
+                        lambda x: F.pmod(F.xxhash64(F.shiftright(x, POSITION_BITS)), F.lit(SHARES)) < share)
+        return F.when(count < FADED, F.concat(winnowed(found, F.lit(0)), fine)).otherwise(winnowed(found, F.lit(0)))
+
+    return let(units(text), with_characters)
+
+
 def fingerprint(text: Column) -> Column:
     """``array<struct<position:long,hash:long>>``: selected hashes and the positions of their first words.
 
-    An empty text gives one entry; null counts as empty. Positions count single white-space
-    characters, and each character of unspaced scripts and over-long words; those of a short
-    text's characters follow its words. They repeat after 16.7 million.
+    Null counts as empty. Positions count words, and each character of unspaced scripts and
+    over-long words; those of a short text's runs of characters follow its words. They repeat
+    after 16.7 million.
     """
     last = (1 << POSITION_BITS) - 1
     return F.transform(selected(text), lambda x: F.struct((F.lit(last) - x.bitwiseAND(F.lit(last))).alias("position"),

@@ -153,8 +153,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     classes = stored_table(usable.groupBy("vector").agg(F.min("_id").alias("id"), F.count("*").alias("copies")), "vectors")
     hashes = classes.select("id", "vector").mapInArrow(hashed, "id long, unit binary, codes array<int>")
     hashes = stored_table(hashes.join(classes.select("id", "copies"), "id"), "hashes")
-    entries = hashes.select("id", F.posexplode("codes").alias("place", "code")).select(
-        "id", "place", F.xxhash64(F.floor(F.col("place") / PROBES), "code").alias("bucket"))
+    entries = hashes.select("id", "unit", F.posexplode("codes").alias("place", "code")).select(
+        "id", "place", F.xxhash64(F.length("unit"), F.floor(F.col("place") / PROBES), "code").alias("bucket"))
     dealt = by_group(block_pairs(entries, "bucket", "id").select("id", "place", "group", "side").join(hashes, "id"))
     found = stored_table(dealt.mapInArrow(compared, "id long, links long, other long"), "links")
 

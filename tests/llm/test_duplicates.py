@@ -75,6 +75,13 @@ def test_near_vectors_equal_all_pairs(spark):
         i: (sum(i in link for link in links), least[i], least[i] == i) for i in range(len(rows))}
 
 
+def test_vectors_of_different_length_never_meet(spark):
+    rows = [(n, [1.0] * length) for n, length in enumerate([60, 64, 64, 1, 63, 33])] + [(9, [1.0] * 63 + [1.1])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == {0: 0, 1: 2, 2: 2, 3: 0, 4: 0, 5: 0, 9: 2}
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
@@ -123,6 +130,22 @@ def test_edited_texts_without_spaces_and_short_ones_stay_alike(spark):
     assert all(r["near"] > 0.3 for r in found), [(r["a"][:10], r["near"]) for r in found]
 
 
+def test_likeness_does_not_jump_with_length_or_white_space(spark):
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choice("etaoinshrdlu") for _ in range(pick.randint(2, 9)))
+    pairs = []
+    for _ in range(40):
+        words = [word() for _ in range(45)]
+        pairs += [(n, " ".join(words[:n]), " ".join(words[:n + 1])) for n in range(4, 45)]
+        pairs.append((0, " ".join(words), "\n ".join(words[:20]) + " \t" + "  ".join(words[20:])))
+    own = lambda name: fingerprints.hashes(fingerprints.selected(F.col(name)))
+    found = spark.createDataFrame(pairs, "n int, a string, b string").select("n", fingerprints.likeness(own("a"), own("b")).alias("near"))
+    mean = {r["n"]: r["near"] for r in found.groupBy("n").agg(F.avg("near").alias("near")).collect()}
+    assert mean.pop(0) == 1
+    assert min(mean.values()) > 0.7, mean
+    assert max(abs(mean[n] - mean[n + 1]) for n in range(4, 44)) < 0.15, sorted(mean.items())
+
+
 def test_next_documents(spark):
     keys = [5, 9, 255, 256, 70_000, 1 << 40, None, -3]
     rows = spark.createDataFrame([(k, f"text {k}") for k in keys], "doc_id long, text string")
