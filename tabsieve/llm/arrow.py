@@ -21,3 +21,10 @@ def list_array(rows: list[bytes], kind: str = "<i4") -> pa.Array:
     offsets = np.zeros(len(rows) + 1, "i4")
     np.cumsum([len(r) // size for r in rows], out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), kind)))
+
+
+def small_parts(batches: Iterator[pa.Array], rows: int = 1000) -> Iterator[pa.Array]:
+    """The same values in smaller arrays, so that a worker holds the results of few long texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)

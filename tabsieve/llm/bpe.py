@@ -35,7 +35,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .arrow import list_array, texts
+from .arrow import list_array, small_parts, texts
 
 # Stands for the end of a word inside the automaton; never part of a byte-level symbol.
 WORD_END = "\ue000"
@@ -45,7 +45,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # Bytes that one Python worker uses to remember words, and pairs of tokens, before it starts
 # afresh; and what an entry takes besides its text.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 120 << 20
 PAIR_BYTES = 40 << 20
 ENTRY_BYTES = 160
 
@@ -235,29 +235,47 @@ def tokenizer_file(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(read_definition(file.read()))
 
 
+def encoded(tokenizer: WordBpe, batch: pa.Array) -> pa.ListArray:
+    return list_array([tokenizer.encode(t) for t in texts(batch)])
+
+
+def decoded(names: pa.Array, batch: pa.ListArray) -> pa.Array:
+    """Token texts joined by spaces, as a tokenizer file without a decoder section defines it."""
+    ids = pc.if_else(batch.is_valid(), batch, pa.scalar([], batch.type))
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), " ")
+
+
 def token_ids(text: Column, definition: Broadcast) -> Column:
     """``array<int>`` of the token ids of a text column; a null text counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = loaded(definition)
-        for batch in batches:
-            yield list_array([tokenizer.encode(t) for t in texts(batch)])
+        for batch in small_parts(batches):
+            yield encoded(tokenizer, batch)
 
     return encode(text)
 
 
 def decoded_text(ids: Column, definition: Broadcast) -> Column:
-    """The text that a column of token ids decodes to, special tokens included; null ids count as none.
-
-    Token texts are joined by spaces, as a tokenizer file without a decoder section defines it.
-    """
+    """The text that a column of token ids decodes to, special tokens included; null ids count as none."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = definition.value.names
-        for batch in batches:
-            ids = pc.if_else(batch.is_valid(), batch, pa.scalar([], batch.type))
-            yield pc.binary_join(pa.ListArray.from_arrays(ids.offsets, names.take(ids.values)), " ")
+        for batch in small_parts(batches):
+            yield decoded(definition.value.names, batch)
 
     return decode(ids)
+
+
+def round_trip(text: Column, definition: Broadcast) -> Column:
+    """``struct<ids:array<int>,text:string>``: token ids and the text they decode to, by one pass through a worker."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = loaded(definition)
+        for batch in small_parts(batches):
+            ids = encoded(tokenizer, batch)
+            yield pa.StructArray.from_arrays([ids, decoded(definition.value.names, ids)], ["ids", "text"])
+
+    return there_and_back(text)

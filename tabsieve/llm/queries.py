@@ -62,12 +62,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests for comparing tokenizer versions."""
-    definition = bpe.tokenizer_file(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.token_ids(F.col("text"), definition).alias("ids"))
+    both = bpe.round_trip(F.col("text"), bpe.tokenizer_file(spark))
+    encoded = read_table(spark, folder, "documents").select("doc_id", both.alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(F.col("ids"), definition), 256).alias("decoded_sha256"))
+        F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,9 @@ def test_ids_and_decoded_text_equal_the_library(spark, word_bpe):
     texts = [*TEXTS, " ".join(random_words(5000))]
     definition, library = bpe.tokenizer_file(spark, word_bpe), Tokenizer.from_file(word_bpe)
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", bpe.token_ids(F.col("t"), definition).alias("ids"))
-    for row in rows.withColumn("back", bpe.decoded_text(F.col("ids"), definition)).collect():
+    once = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", bpe.round_trip(F.col("t"), definition).alias("once"))
+    for row in rows.withColumn("back", bpe.decoded_text(F.col("ids"), definition)).join(once, "n").collect():
+        assert (row["once"]["ids"], row["once"]["text"]) == (row["ids"], row["back"])
         expected = library.encode(texts[row["n"]] or "", add_special_tokens=False).ids
         assert row["ids"] == expected
         assert row["back"] == library.decode(expected, skip_special_tokens=False)
