@@ -19,23 +19,32 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that compress like the ones labelled good."""
+    """Keep documents that compress like the ones labelled good.
+
+    Null and empty texts are rated like others. Repeated rows share their fate.
+    """
     model = queries.fitted_quality_model(spark, sf_dir, docs)
     return docs.filter(quality.quality_score(F.col("text"), model) >= LEAST_QUALITY)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised."""
+    """Keep documents whose language is recognised; null texts and those without letters go."""
     found = language.language_of(F.col("text"), queries.fitted_language_model(docs))
-    rated = docs.withColumn("_found", found)
-    return rated.filter((F.col("_found.lang_pred") != language.UNKNOWN)
-                        & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return docs.filter((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    copies = minhash.near_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so repeated, equal and missing ids don't
+    matter. Null texts and those without words have no copies, and all stay.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    numbered = stored_table(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    copies = minhash.near_duplicates(numbered, number).filter("NOT kept").select(number)
+    return numbered.join(copies, number, "left_anti").drop(number)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
