@@ -152,7 +152,7 @@ SELECT {KEY}, list_transform(range(1, greatest(len(header), len(cells)) + 1), la
 FROM data WHERE {pos('age')} = 0 OR {num_cmp('age', '>=', 7)}
 """
 
-def _clean(src: str) -> str:
+def cleaned_rows(src: str) -> str:
     return f"""
 w AS (SELECT file_path, sheet_idx, max(len(cells)) AS width FROM {src} GROUP BY ALL),
 padded AS (SELECT u.file_path, u.sheet_idx, u.row_idx,
@@ -165,12 +165,12 @@ cleaned AS (SELECT * FROM padded WHERE len(list_filter(cells, lambda x: x <> '')
 SCAN_SHEET = f"""
 WITH {BASE}, firsts AS (SELECT file_path, min(sheet_idx) AS sheet_idx FROM usable GROUP BY ALL),
 ur2 AS (SELECT * FROM ur JOIN firsts USING (file_path, sheet_idx)),
-{_clean('ur2')}
+{cleaned_rows('ur2')}
 SELECT {KEY}, cells FROM cleaned QUALIFY row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) > 1
 """
 
 PROMOTE_HEADER = f"""
-WITH {BASE}, {_clean('ur')},
+WITH {BASE}, {cleaned_rows('ur')},
 h AS (SELECT file_path, sheet_idx, cells FROM cleaned
       QUALIFY row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) = 1),
 e AS (SELECT file_path, sheet_idx, CAST(p AS INTEGER) AS position,
@@ -243,7 +243,7 @@ FROM p2
 """
 
 SPLIT_SHEETS = f"""
-WITH {BASE}, {_clean('ur')},
+WITH {BASE}, {cleaned_rows('ur')},
 h AS (SELECT file_path, sheet_idx, cells FROM cleaned
       QUALIFY row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) = 1),
 e AS (SELECT file_path, sheet_idx, p,
@@ -329,7 +329,7 @@ FROM p WHERE {_GROUP_1} OR {_GROUP_2} OR ({pos('age')} = 0 AND {pos('city')} = 0
 
 SPLIT_SELECTED_SHEETS = f"""
 WITH {BASE}, chosen AS (SELECT ur.* FROM ur JOIN usable u USING (file_path, sheet_idx) WHERE u.sheet_name IN ('members', 'bills')),
-{_clean('chosen')}
+{cleaned_rows('chosen')}
 SELECT {KEY}, row_number() OVER (PARTITION BY file_path, sheet_idx ORDER BY row_idx) AS row_no,
        {_auto_names('len(cells)')} AS names, cells FROM cleaned
 """
