@@ -146,6 +146,15 @@ def join_sheets(data: DataFrame, heads: DataFrame, sheets: DataFrame, key: str,
         ztrim(F.get(F.col("cells"), F.col("_kpos") - 1)).alias("_key"),
         _side_cells(F.col("cells")).alias("_cells"),
     ), "keyed-rows")
+    return join_sides(side, meta, how, hot_rows)
+
+
+def join_sides(side: DataFrame, meta: DataFrame, how: str = "inner", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The fold of ``join_sheets`` over stored rows ``(file_path, _rank, row_idx, _key, _cells)``.
+
+    ``meta`` has a row for each sheet that takes part, with its ``_rank`` in the workbook
+    and the ``_names`` of the cells that it adds.
+    """
     books = meta.groupBy("file_path").agg(
         F.max("_rank").alias("_depth"),
         F.array_sort(F.collect_list(F.struct("_rank", "_names"))).alias("_parts"),

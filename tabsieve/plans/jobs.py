@@ -27,6 +27,7 @@ from ..sources import snapshot as snap
 from ..sources import workbooks as wb
 from ..session import stored_table
 from ..sources.lines import ORDER, clean_lines, clean_list, field_names, max_width, trimmed_fields
+from . import own_keys
 from . import workbooks as wplans
 from .lists import COMPARE_MODES, rows_per_part
 
@@ -217,7 +218,17 @@ def run_sheet_filter_export(coll: wplans.Collection, out_dir: str,
 def run_sheets_join(coll: wplans.Collection, out_dir: str, how: str = "inner") -> list:
     """The joined sheets of each workbook as one sheet per output workbook, names as the header row."""
     data = sh.filter_rows(coll.data(), wplans.EXPORT_FILTER)
-    joined = sh.join_sheets(data, wb.headers(coll.usable_rows()), coll.sheets, "id", how)
+    return _write_joined(sh.join_sheets(data, wb.headers(coll.usable_rows()), coll.sheets, "id", how), out_dir, how)
+
+
+def run_join_own_key(coll: wplans.Collection, out_dir: str) -> dict:
+    """The sheets of each workbook joined on its own key; also returns the workbooks and sheets left out, with the reason."""
+    heads = own_keys.keyed_heads(coll)
+    return {"written": _write_joined(own_keys.joined_on_own_key(coll), out_dir, "joined"),
+            "left_out": heads.where("reason IS NOT NULL").select("file_path", "sheet_idx", "reason")}
+
+
+def _write_joined(joined: DataFrame, out_dir: str, how: str) -> list:
     body = joined.select("file_path", F.struct(F.lit(1).alias("h"), F.col("row_idxs").alias("r")).alias("_o"), "cells")
     head = joined.select("file_path", "names").dropDuplicates(["file_path"]).select(
         "file_path", F.struct(F.lit(0).alias("h"), F.lit(None).cast("array<bigint>").alias("r")).alias("_o"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tabsieve.functions.numbers import exact_decimal
 from tabsieve.plans import ledgers, versions
+from tabsieve.plans.jobs import run_join_own_key
+from tabsieve.plans.own_keys import joined_on_own_key
 from tabsieve.plans.workbooks import Collection
 from tabsieve.session import fresh_dir
 
@@ -82,3 +84,16 @@ def test_copies_are_told_by_content_and_order(spark):
     coll = books(spark, {"/b.xlsx": {"s": a, "blank": [[" "]]}, "/a.xlsx": {"t": copy, "u": [a[0], a[2], a[1]]}, "/c.xlsx": {"v": [["idn"], ["1x"], ["2y"]]}})
     found = {tuple(r) for r in versions.copied_sheets(coll).collect()}
     assert found == {("/b.xlsx", 0, 3, 2, "/b.xlsx", 0), ("/a.xlsx", 0, 3, 2, "/b.xlsx", 0), ("/a.xlsx", 1, 3, 1, "/a.xlsx", 1), ("/c.xlsx", 0, 3, 1, "/c.xlsx", 0)}
+
+
+def test_each_workbook_is_joined_on_the_key_that_it_names(spark):
+    a = {"s": [["id", "city"], ["1", "X"], [" 2", " "], ["2 ", "Y"], [None, "Z"]], "no key": [["n"], ["1"]],
+         "t": [["n", "id"], ["a", "1"], ["b", "2"], ["c", "2"]], "u": [["city", "id"], ["Q", "2"], [None, "1"]]}
+    coll = books(spark, {"/a.xlsx": a, "/b.xlsx": {"only": [["k", "v"], [None, "1"]]}, "/c.xlsx": {"s": [["k", ""], ["1", "2"]]}})
+    report = run_join_own_key(coll, fresh_dir(spark, "joined"))
+    assert len(report["written"]) == 2
+    assert {tuple(r)[:2] for r in report["left_out"].collect()} == {("/a.xlsx", 1), ("/c.xlsx", 0)}
+    found = {(r["file_path"], *r["row_idxs"]): (r["names"], r["cells"]) for r in joined_on_own_key(coll).collect()}
+    names = ["id", "city", "u_city"]
+    assert found == {("/a.xlsx", 4, 3, 2): (names, ["2 ", "Y", "Q"]), ("/a.xlsx", 4, 4, 2): (names, ["2 ", "Y", "Q"]),
+                     ("/b.xlsx", 2): (["k", "v"], ["-", "1"])}
