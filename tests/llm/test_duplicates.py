@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabsieve.llm import buckets, fingerprints, minhash, vectors
-from tabsieve.llm.components import connected_components
+from tabsieve.operators.components import connected_components
 
 
 def reachable(keys: list, links: list[tuple]) -> dict:
