@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.history import new_versions
 from ..sources.lines import DEFAULT_SEP, ORDER, field_names, trimmed_fields
-from .list_find import LINE_SCHEMA
+from .inbox import read_inbox
 
 PAST = -1
 
@@ -52,10 +52,9 @@ def start_history(past: DataFrame, history: str, width: int = 5, sep: str = DEFA
 
 
 def run_record_history(spark: SparkSession, inbox: str, history: str, checkpoint: str, width: int = 5, sep: str = DEFAULT_SEP,
-                       files_per_batch: int = 1, until_done: bool = True):
+                       files_per_batch: int | None = None, until_done: bool = True):
     """Start (and with ``until_done`` finish) adding the files of ``inbox`` to a started history, in order of arrival."""
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
-    writer = (stream.writeStream.foreachBatch(lambda lines, batch: _add(lines, history, batch, width, sep))
+    writer = (read_inbox(spark, inbox, files_per_batch).writeStream.foreachBatch(lambda lines, batch: _add(lines, history, batch, width, sep))
               .option("checkpointLocation", checkpoint))
     if until_done:
         query = writer.trigger(availableNow=True).start()
