@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..session import stored_table
 from ..sources.lines import DEFAULT_SEP, field_names, trimmed_fields
-
-LINE_SCHEMA = "file_path string, line_no bigint, line string"
+from .inbox import read_inbox
 
 
 def _first_seen(width: int):
@@ -40,7 +40,8 @@ def _first_seen(width: int):
 def matching_stream(stream: DataFrame, watch: DataFrame, width: int, sep: str = DEFAULT_SEP) -> DataFrame:
     """First occurrences of arriving rows whose ``c0`` is a non-blank watch key."""
     rows = trimmed_fields(stream, width, sep)
-    keys = watch.where(F.col("c0") != "").select(F.col("c0").alias("_bk")).distinct()
+    # Stored, so that the watch list is cleaned once and not for every batch.
+    keys = stored_table(watch.where(F.col("c0") != "").select(F.col("c0").alias("_bk")).distinct(), "watch-keys")
     matched = rows.join(keys, F.col("c0") == F.col("_bk"), "left_semi")
     out_schema = ", ".join(["file_path string", "line_no bigint", *[f"{c} string" for c in field_names(width)]])
     return matched.groupBy(*field_names(width)).applyInPandasWithState(
@@ -49,11 +50,10 @@ def matching_stream(stream: DataFrame, watch: DataFrame, width: int, sep: str =
 
 
 def run_stream_list_find(spark: SparkSession, inbox: str, watch: DataFrame, out_dir: str, checkpoint: str,
-                         width: int = 5, sep: str = DEFAULT_SEP, files_per_batch: int = 1,
+                         width: int = 5, sep: str = DEFAULT_SEP, files_per_batch: int | None = None,
                          until_done: bool = True):
     """Start (and with ``until_done`` finish) the stream from ``inbox`` into ``out_dir``."""
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(inbox))
+    stream = read_inbox(spark, inbox, files_per_batch)
     writer = (matching_stream(stream, watch, width, sep).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     if until_done:

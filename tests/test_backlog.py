@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tabsieve.session import fresh_dir
+from tabsieve.streaming.list_find import run_stream_list_find
 from tabsieve.streaming.record_history import read_history, run_record_history, start_history
 
 from .conftest import lines_df
@@ -27,3 +28,11 @@ def test_history_takes_a_backlog_in_one_batch(spark):
     assert batches(query) == 1
     found = {(r["c0"], r["version"], r["c1"]) for r in read_history(spark, f"{work}/history").collect()}
     assert found == {("k", 1, "a"), ("k", 2, "b"), ("k", 3, "a"), ("j", 1, "x")}
+
+
+def test_list_find_takes_a_backlog_in_one_batch(spark):
+    work = fresh_dir(spark, "find")
+    watch = spark.createDataFrame([("k",), ("",)], "c0 string")
+    query = run_stream_list_find(spark, inbox_of(spark, [["k&&a", "j&&a"], [" k &&a"], ["k&&b", "&&b"]]), watch, f"{work}/out", f"{work}/checkpoint", width=2)
+    assert batches(query) == 1
+    assert {tuple(r) for r in spark.read.parquet(f"{work}/out").collect()} == {("/0", 1, "k", "a"), ("/2", 1, "k", "b")}
