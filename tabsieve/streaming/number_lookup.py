@@ -2,7 +2,8 @@
 
 Valid numbers are deduplicated across the whole stream with Spark's
 streaming deduplication, whose state is checkpointed, so each new number is
-looked up once. The snapshot is a static table joined to the stream.
+looked up once. The snapshot is a static table joined to the stream; its records
+are stored first, so that they are unpacked once and not for every batch.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.lookup import number_candidates, tag_numbers
-
-LINE_SCHEMA = "file_path string, line_no bigint, line string"
+from ..session import stored_table
+from .inbox import read_inbox
 
 
 def lookup_stream(stream: DataFrame, records: DataFrame, area_codes: DataFrame, salt: str) -> DataFrame:
@@ -21,12 +22,11 @@ def lookup_stream(stream: DataFrame, records: DataFrame, area_codes: DataFrame,
 
 
 def run_stream_number_lookup(spark: SparkSession, inbox: str, records: DataFrame, area_codes: DataFrame,
-                             salt: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
+                             salt: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None,
                              until_done: bool = True):
     """Start (and with ``until_done`` finish) the lookup stream from ``inbox`` into ``out_dir``."""
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(inbox))
-    writer = (lookup_stream(stream, records, area_codes, salt).writeStream.format("parquet")
+    records = stored_table(records, "snapshot-records")
+    writer = (lookup_stream(read_inbox(spark, inbox, files_per_batch), records, area_codes, salt).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     if until_done:
         query = writer.trigger(availableNow=True).start()
