@@ -44,6 +44,7 @@ def one_edit_apart(wrong: DataFrame, right: DataFrame) -> DataFrame:
     right = right.join(near, F.length("right") == F.col("n"), "left_semi")
     left_forms = wrong.select("wrong", F.inline(_forms("wrong", "remove", "insert")))
     right_forms = right.select("right", F.inline(_forms("right", "insert", "remove")))
-    pairs = left_forms.join(right_forms, ["form", "edit"]).where("wrong <> right")
+    # Spark estimates the size of the texts, not of their many forms, and would broadcast them.
+    pairs = left_forms.hint("merge").join(right_forms, ["form", "edit"]).where("wrong <> right")
     # Equal hashes of different forms are possible, so every pair is confirmed.
     return pairs.where(F.levenshtein("wrong", "right", 1) == 1).select("wrong", "right", "edit")

@@ -32,6 +32,12 @@ def test_one_edit_apart_finds_what_trying_every_edit_finds(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_forms_of_texts_are_never_broadcast(spark):
+    words = spark.createDataFrame([("ab",)], "w string")
+    plan = one_edit_apart(words, words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
+
+
 def members(spark, lines):
     return trimmed_fields(lines_df(spark, lines), 5)
 
