@@ -100,3 +100,18 @@ def test_a_partition_without_items_fails_the_load_and_exceptions_are_tried_again
         return 200, GOOD if page == 1 else EMPTY
 
     assert [r["status"] for r in snapshot.fetch_replies(spark, "d", shaky, ["P1"], max_backoff=0).collect()] == [None, 200, 200]
+
+
+def test_records_of_a_day_are_not_gathered_in_one_task(spark):
+    from tabsieve.sources.snapshot import of_complete_days
+
+    records = spark.createDataFrame([("20260101", "a"), ("20260102", "b")], "day string, token string")
+    days = spark.createDataFrame([("20260101", True), ("20260101", True), ("20260102", False)], "day string, day_ok boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark took the days for a large table
+    try:
+        found = of_complete_days(records, days)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [r["token"] for r in found.collect()] == ["a"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
