@@ -1,17 +1,19 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are made from one template. The trees of a few pages of each host are
-aligned by simple tree matching: nodes that keep their content are proposed as template,
+Pages of one host are made from one template. The trees of neighbouring pages of each host
+are aligned by simple tree matching: nodes that keep their content are proposed as template,
 varying ones are slots for content. Proposals that nearly all pages of the host hold,
-which is counted over all of them, are dropped from the pages. Of what varies, navigation, adverts, forms, reader comments and the like are recognised by
-element and class names; the rest is the text of the page.
+which is counted over all of them, are dropped from the pages. A few pages are aligned first,
+all of them where elements that nearly all pages hold are not proposed yet. Of what varies,
+navigation, adverts, forms, reader comments and the like are recognised by element and class
+names; the rest is the text of the page.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 
 import numpy as np
@@ -21,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.order import with_position
 from ..session import stored_table
 from .arrow import list_array, texts
 from .tree_matching import aligned
 
 LEAST_PAGES = 4  # with fewer different pages, agreement says little
 CONSTANT_PERCENT = 95  # of a host's different pages hold an element of its template; the others may be error pages and the like
-ALIGNED_PAGES = 6  # of each host, whose trees propose its template
+ALIGNED_PAGES = 6  # in a run, whose trees are aligned together
 PAGE = 0  # the key that every page has
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -253,28 +256,58 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
-def host_proposals(pages: DataFrame) -> DataFrame:
-    """``_host`` and the elements that a few of its pages propose as template, as ``_proposed``."""
-    hashed = pages.select(host_of(F.col("url")).alias("_host"), F.xxhash64("html").alias("_hash"), "html").filter("html IS NOT NULL")
+def proposals(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """``_host`` and ``_key`` of the elements that neighbouring pages in runs ``(_host, _hash, _run)`` propose as template."""
+    htmls = pages.join(runs, ["_host", "_hash"]).groupBy("_host", "_run", "_hash").agg(F.first("html").alias("html"))
+    in_order = F.array_sort(F.collect_list(F.struct("_hash", "html")))["html"]
+    found = htmls.groupBy("_host", "_run").agg(in_order.alias("_htmls")).select("_host", proposed_keys("_htmls").alias("_keys"))
+    return found.select("_host", F.explode_outer("_keys").alias("_key")).distinct()
+
+
+def first_run(pages: DataFrame) -> DataFrame:
+    """The first different pages of each host in the order of their hashes."""
     order = Window.partitionBy("_host").orderBy("_hash")
-    chosen = hashed.select("_host", "_hash").distinct().withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= ALIGNED_PAGES)
-    texts_of = hashed.join(chosen, ["_host", "_hash"]).groupBy("_host", "_hash").agg(F.first("html").alias("html"))
-    return texts_of.groupBy("_host").agg(F.collect_list("html").alias("_htmls")).select("_host", proposed_keys("_htmls").alias("_proposed"))
+    ranked = pages.select("_host", "_hash").distinct().withColumn("_rank", F.row_number().over(order))
+    return ranked.filter(F.col("_rank") <= ALIGNED_PAGES).select("_host", "_hash", F.lit(0).alias("_run"))
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """``_host`` and the keys of its template's elements as ``_template``.
+def all_runs(pages: DataFrame) -> DataFrame:
+    """All different pages in the same order, in short runs; each ends with the page that begins the next."""
+    placed = with_position(pages.select("_host", "_hash").distinct(), ["_host", "_hash"], "_at")
+    run = [F.floor((F.col("_at") - back) / (ALIGNED_PAGES - 1)) for back in (0, 1)]
+    return placed.select("_host", "_hash", F.explode(F.array_distinct(F.array(*run))).alias("_run"))
 
-    These are the proposed ones that nearly all pages hold, of those that differ in what they show.
-    """
-    different = pages.select(host_of(F.col("url")).alias("_host"), page_keys("html").alias("_keys")).distinct()
+
+def constant_elements(pages: DataFrame) -> DataFrame:
+    """``_host`` and ``_key`` of the elements that nearly all pages hold, of those that differ in what they show."""
+    different = pages.select("_host", page_keys("html").alias("_keys")).distinct()
     # explode() would make Spark test the keys for emptiness first, and so parse all pages once more.
     held = stored_table(different.select("_host", F.explode_outer("_keys").alias("_key")).groupBy("_host", "_key")
                         .agg(F.count("*").alias("_holding")).filter(F.col("_holding") >= LEAST_PAGES), "page-elements")
     counted = held.filter(F.col("_key") == PAGE).select("_host", F.col("_holding").alias("_pages"))
     constant = (F.col("_key") != PAGE) & (100 * F.col("_holding") >= CONSTANT_PERCENT * F.col("_pages"))
-    return (held.join(counted, "_host").filter(constant).groupBy("_host").agg(F.collect_list("_key").alias("_constant"))
-            .join(host_proposals(pages), "_host").select("_host", F.array_intersect("_constant", "_proposed").alias("_template")))
+    return stored_table(held.join(counted, "_host").filter(constant).select("_host", "_key"), "constant-elements")
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``_host`` and the keys of its template's elements as ``_template``.
+
+    These are the constant elements that any two neighbouring pages of the host propose.
+    A few pages propose most of them; if a host has others, all its pages are aligned.
+    """
+    pages = pages.select(host_of(F.col("url")).alias("_host"), "html")
+    constant = constant_elements(pages)
+    hashed = pages.filter("html IS NOT NULL").withColumn("_hash", F.xxhash64("html"))
+
+    def proposed(elements: DataFrame, runs: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        of_hosts = hashed.join(elements.select("_host").distinct(), "_host", "left_semi")
+        return stored_table(elements.join(proposals(of_hosts, runs(of_hosts)), ["_host", "_key"]), "template-elements")
+
+    template = proposed(constant, first_run)
+    others = constant.join(template, ["_host", "_key"], "left_anti")
+    if not others.isEmpty():
+        template = template.unionByName(proposed(others, all_runs))
+    return template.groupBy("_host").agg(F.collect_list("_key").alias("_template"))
 
 
 def with_main_text(pages: DataFrame, name: str = "main_text") -> DataFrame:

@@ -95,6 +95,26 @@ def test_template_is_what_nearly_all_pages_hold(spark):
     assert all(lines[0] == ("Ingredients" if n % 10 else "Method") and lines[1].startswith(f"See here {n} long") for n, lines in found.items())
 
 
+def test_template_is_found_when_the_first_pages_lack_it(spark):
+    """The pages that are aligned first are all error pages."""
+    hashed = lambda htmls: [r[0] for r in spark.createDataFrame([(h,) for h in htmls], "html string").orderBy(F.xxhash64("html")).collect()]
+    stories = hashed(f"<body><div><p>Welcome to our site</p></div><div><h1>Story {n}</h1></div></body>" for n in range(160))
+    errors = hashed([stories[0], *(f"<p>Not found: {n}</p>" for n in range(6000))])[:html_text.ALIGNED_PAGES]
+    assert stories[0] not in errors
+    rows = [(n, f"http://h.example/{n}", html) for n, html in enumerate(stories + errors)]
+    found = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r["main_text"].startswith("Story" if r["page_id"] < len(stories) else "Not found") for r in found)
+
+
+def test_all_runs_join_every_page_to_the_next(spark):
+    rows = [(host, n * n * 70_000 - 10**9) for host, size in (("a", 1), ("b", 13), ("c", 2), ("d", 30)) for n in range(size)]
+    runs = html_text.all_runs(spark.createDataFrame(rows, "_host string, _hash long")).collect()
+    members = {(r["_host"], r["_run"]): sorted(x["_hash"] for x in runs if (x["_host"], x["_run"]) == (r["_host"], r["_run"])) for r in runs}
+    pairs = sorted((host, *pair) for (host, _), hashes in members.items() for pair in zip(hashes, hashes[1:]))
+    assert pairs == [(a[0], a[1], b[1]) for a, b in zip(rows, rows[1:]) if a[0] == b[0]]
+    assert max(map(len, members.values())) <= html_text.ALIGNED_PAGES
+
+
 def test_copies_of_one_page_are_no_template(spark):
     rows = [(n, "http://h.example/", f"<div class='ad'>Offer {n}</div><h1>Story</h1><p>Text</p>") for n in range(30)]
     found = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
