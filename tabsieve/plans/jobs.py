@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import file_base_name, sanitize_sheet_name
@@ -171,9 +171,15 @@ def run_catalog(coll: wplans.Collection, out_path: str) -> dict[str, int]:
     return {r["status"]: r["n"] for r in per}
 
 
+def _stem(path_col: str) -> Column:
+    """A safe path without ``.xlsx``; another workbook suffix stays as ``_xlsm``, so that such books don't want one target."""
+    marked = F.regexp_replace(path_col, r"\.(?!xlsx$)((?i)xls[xm])$", "_$1")
+    return safe_path(F.regexp_replace(marked, r"\.xlsx$", ""))
+
+
 def _book_targets(books: DataFrame, label: str) -> DataFrame:
     """``(file_path, target)``: ``folder/book-label.xlsx`` for each input workbook, no two alike."""
-    wanted = F.concat(safe_path(F.regexp_replace("file_path", r"(?i)\.xls[xm]$", "")), F.lit(f"-{label}.xlsx"))
+    wanted = F.concat(_stem("file_path"), F.lit(f"-{label}.xlsx"))
     return own_targets(books.select("file_path").distinct(), ["file_path"], wanted,
                        F.concat(safe_path("file_path"), F.lit(f"/{label}.xlsx")))
 
