@@ -6,15 +6,17 @@ and returns what it wrote, read back from the files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import sanitize_sheet_name
+from ..functions.names import MAX_SHEET_NAME, sanitize_sheet_name
 from ..operators.order import with_position
 from ..operators.sheets import unique_names
 from ..session import fresh_dir
 from ..sinks.text import BOM, concat_parts, delimited_text, write_lines
-from ..sinks.xlsx import write_workbooks
+from ..sinks.xlsx import MAX_ROWS, write_workbooks
 from ..sources.lines import ORDER, read_text_lines
 from ..sources.tables import read_table
 from ..sources.xlsx import read_workbooks
@@ -49,11 +51,19 @@ def list_export_delimited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_sheet(spark: SparkSession, rows: DataFrame, out_dir: str, file_name: str, sheet_name: str,
-                 fields: list[str]) -> DataFrame:
-    """Write rows in input order as one named sheet of one workbook; returns the manifest."""
-    numbered = with_position(rows, ORDER, "row_idx")
-    table = numbered.select(F.lit(file_name).alias("target"), F.lit(sheet_name).alias("sheet_name"),
-                            F.lit(0).alias("sheet_idx"), "row_idx", F.array(*fields).alias("cells"))
+                 fields: list[str], sheet_rows: int = MAX_ROWS) -> DataFrame:
+    """Write rows in input order as one named sheet of one workbook; returns the manifest.
+
+    What a sheet can't hold continues as sheet ``name (2)`` of workbook ``file (2)``, and so on,
+    so that the workbooks of a long list are written and read by separate tasks.
+    """
+    numbered = with_position(rows, ORDER, "_at")
+    part = F.floor((F.col("_at") - 1) / sheet_rows)
+    suffix = F.when(part == 0, "").otherwise(F.concat(F.lit(" ("), part + 1, F.lit(")")))
+    stem, ending = os.path.splitext(file_name)
+    name = F.substring(F.lit(sheet_name), F.lit(1), MAX_SHEET_NAME - F.length(suffix))
+    table = numbered.select(F.concat(F.lit(stem), suffix, F.lit(ending)).alias("target"), F.concat(name, suffix).alias("sheet_name"),
+                            F.lit(0).alias("sheet_idx"), (F.col("_at") - part * sheet_rows).alias("row_idx"), F.array(*fields).alias("cells"))
     return write_workbooks(table, out_dir)
 
 
@@ -61,9 +71,8 @@ def export_sheet_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned member list as sheet 'members' of members.xlsx, read back as stored rows."""
     out = fresh_dir(spark, "sheet-export")
     export_sheet(spark, members(spark, folder), out, "members.xlsx", "members", FIELDS).collect()
-    _files, sheets, rows = read_workbooks(spark, f"{out}/members.xlsx")
-    return rows.join(sheets.select("file_path", "sheet_idx", "sheet_name"), ["file_path", "sheet_idx"]).select(
-        "sheet_name", "row_idx", "cells")
+    _files, _sheets, rows = read_workbooks(spark, out, named_rows=True)
+    return rows.select("sheet_name", "row_idx", "cells")
 
 
 def export_workbook(spark: SparkSession, folder: str) -> DataFrame:
