@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import MAX_SHEET_NAME, sanitize_sheet_name
-from ..operators.order import with_position
+from ..operators.order import BLOCK_BITS, with_position
 from ..operators.sheets import unique_names
-from ..session import fresh_dir
+from ..session import fresh_dir, stored_table
 from ..sinks.text import BOM, concat_parts, delimited_text, write_lines
 from ..sinks.xlsx import MAX_ROWS, write_workbooks
 from ..sources.lines import ORDER, read_text_lines
@@ -75,28 +75,52 @@ def export_sheet_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("sheet_name", "row_idx", "cells")
 
 
-def export_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored workbook rewritten values-only, one output workbook per input, read back.
+def with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_block", F.shiftright("row_idx", BLOCK_BITS))
 
-    Sheet names are made valid and unique within each workbook; stored row
-    numbers are kept. Output: ``(file_path, sheet_idx, sheet_name, row_idx, cells)``
-    with the source file's path.
+
+def workbook_parts(rows: DataFrame, names: DataFrame, book_rows: int = MAX_ROWS) -> DataFrame:
+    """The output workbook of each block of rows, as ``target``, with the sheet's name.
+
+    A workbook with more than about ``book_rows`` rows continues in further ones. ``_first``
+    is the place in the source workbook of the first sheet that an output workbook holds.
     """
-    sheets = read_table(spark, folder, "workbook_sheets")
-    rows = read_table(spark, folder, "sheet_rows")
+    sizes = with_block(rows).groupBy("file_path", "sheet_idx", "_block").agg(F.count("*").alias("_rows"))
+    # One row for each block, so even a long workbook has few.
+    sheets = Window.partitionBy("file_path").orderBy("sheet_idx")
+    earlier = Window.partitionBy("file_path").orderBy("sheet_idx", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (sizes.withColumn("_part", F.floor(F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / book_rows))
+              .join(names, ["file_path", "sheet_idx"]).withColumn("_sheet", F.dense_rank().over(sheets) - 1))
+    target = F.concat(F.sha2("file_path", 256).substr(1, 16), F.lit("-"), F.col("_part") + 1, F.lit(".xlsx"))
+    return placed.select("file_path", "sheet_idx", "_block", F.col("target_name").alias("sheet_name"), target.alias("target"),
+                         F.min("_sheet").over(Window.partitionBy("file_path", "_part")).alias("_first"))
+
+
+def rewritten_workbooks(spark: SparkSession, sheets: DataFrame, rows: DataFrame, out_dir: str, book_rows: int = MAX_ROWS) -> DataFrame:
+    """Write each workbook anew, values only, and read its rows back under the source file's path."""
     names = unique_names(sheets.select("file_path", "sheet_idx", sanitize_sheet_name("sheet_name").alias("safe")),
                          per_file=True)
-    target = F.concat(F.sha2(F.col("file_path"), 256).substr(1, 16), F.lit(".xlsx"))
-    table = rows.join(names, ["file_path", "sheet_idx"]).select(
-        target.alias("target"), F.col("target_name").alias("sheet_name"), "sheet_idx", "row_idx", "cells")
-    out = fresh_dir(spark, "workbook-export")
-    manifest = write_workbooks(table, out, keep_row_numbers=True).collect()
-    if not manifest:
+    parts = stored_table(workbook_parts(rows, names, book_rows), "workbook-parts")
+    table = with_block(rows).join(parts, ["file_path", "sheet_idx", "_block"]).select(
+        "target", "sheet_name", "sheet_idx", "row_idx", "cells")
+    if stored_table(write_workbooks(table, out_dir, keep_row_numbers=True), "written-workbooks").isEmpty():
         return spark.createDataFrame([], "file_path string, sheet_idx int, sheet_name string, row_idx bigint, "
                                          "cells array<string>")
-    _files, back_sheets, back_rows = read_workbooks(spark, out)
-    origin = sheets.select("file_path").distinct().select(
-        "file_path", F.concat(F.sha2("file_path", 256).substr(1, 16), F.lit(".xlsx")).alias("_t"))
-    back = back_rows.join(back_sheets.select("file_path", "sheet_idx", "sheet_name"), ["file_path", "sheet_idx"])
-    back = back.withColumn("_t", F.regexp_extract("file_path", r"([^/]+)$", 1)).drop("file_path")
-    return back.join(origin, "_t").select("file_path", "sheet_idx", "sheet_name", "row_idx", "cells")
+    _files, _sheets, back = read_workbooks(spark, out_dir, named_rows=True)
+    # Joined by block, so that the rows of a long workbook are spread over tasks.
+    origin = parts.select("target", "_block", F.col("file_path").alias("_source"), "_first").distinct()
+    back = with_block(back).withColumn("target", F.regexp_extract("file_path", r"([^/]+)$", 1)).drop("file_path")
+    return back.join(origin, ["target", "_block"]).select(
+        F.col("_source").alias("file_path"), (F.col("sheet_idx") + F.col("_first")).alias("sheet_idx"), "sheet_name", "row_idx", "cells")
+
+
+def export_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored workbook rewritten values-only, one output workbook per input, read back.
+
+    Sheet names are made valid and unique within each workbook; stored row
+    numbers are kept. Output: ``(file_path, sheet_idx, sheet_name, row_idx, cells)``
+    with the source file's path. Only a workbook with more rows than a sheet can hold
+    is continued in further ones.
+    """
+    return rewritten_workbooks(spark, read_table(spark, folder, "workbook_sheets"), read_table(spark, folder, "sheet_rows"),
+                               fresh_dir(spark, "workbook-export"))
