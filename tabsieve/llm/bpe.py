@@ -17,6 +17,7 @@ Decoding needs only the texts of the tokens, so its workers never build the enco
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import math
 import os
@@ -30,6 +31,7 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,9 @@ REMEMBERED_BYTES = 120 << 20
 PAIR_BYTES = 40 << 20
 ENTRY_BYTES = 160
 
+# Longer words are encoded by their prefixes, since the time of merging grows faster than the length.
+MERGED_LENGTH = 100
+
 # Characters beyond this are private or unassigned in every version of Unicode.
 ASSIGNED = 0x40000
 
@@ -67,16 +72,24 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 class Remembered(dict):
-    """Values by word, computed when first asked for; starts afresh once it would take more than ``limit`` bytes."""
+    """Values by word, computed when first asked for, in at most ``limit`` bytes.
+
+    Once half of them are used, the values become the older ones, and those that were older are
+    forgotten. An older value that is asked for again is kept, so frequent words stay.
+    """
 
     def __init__(self, compute: Callable, limit: int | None = None):
         super().__init__()
-        self.compute, self.held, self.limit = compute, 0, limit or REMEMBERED_BYTES
+        self.compute, self.held, self.limit, self.older = compute, 0, limit or REMEMBERED_BYTES, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        self.held += ENTRY_BYTES + 8 * len(key)  # a character takes up to 4 bytes, and so do the ids for it
-        if self.held > self.limit:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        # A character takes up to 4 bytes, and so do the ids for it.
+        self.held += ENTRY_BYTES + 8 * len(key)
+        if 2 * self.held > self.limit:
+            self.older = self.copy()
             self.clear()
             self.held = 0
         self[key] = value
@@ -129,7 +142,7 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.word, self.changed, self.kinds = split_pattern(data), definition.changed, definition.kinds
         self.marks = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.byte_symbols = byte_symbols()
+        byte_of = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 
         self.rank: dict[tuple[int, int], int] = {}
         # For each token, the parts at its left and right edge with the rank of the merge that uses them up.
@@ -147,7 +160,7 @@ class WordBpe:
         self.automaton = ahocorasick.Automaton()
         for token, number in vocab.items():
             if number in self.left:
-                form = token.removesuffix(end) + WORD_END * token.endswith(end)
+                form = token.removesuffix(end).translate(byte_of) + WORD_END * token.endswith(end)
                 self.automaton.add_word(form, (number, len(form)))
         self.automaton.make_automaton()
         self.ids = Remembered(self.encode_chunk)
@@ -167,8 +180,7 @@ class WordBpe:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of one pre-split word, by the last token of each of its prefixes."""
-        plain = word.isascii() and word.isprintable()  # such bytes stand for themselves
-        text = (word if plain else "".join([self.byte_symbols[b] for b in word.encode("utf-8", "replace")])) + WORD_END
+        text = (word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1")) + WORD_END  # a character per byte
         last: list[tuple[int, int] | None] = [None] * len(text)
         separate = self.separate
         for end, match in self.automaton.iter(text):
@@ -193,7 +205,7 @@ class WordBpe:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Ids of a run of characters without white space; a word split from it is itself such a run."""
-        if chunk.isascii() and chunk.isalpha():
+        if chunk.isalpha():  # one word, and no character that is newer than Python's tables
             return packed_ids(self.encode_word(chunk))
         words = self.words(chunk)
         if words == [chunk]:
@@ -218,14 +230,47 @@ class WordBpe:
         return b"".join([*parts, self.encode_plain(text[at:])])
 
 
-_loaded: dict[int, WordBpe] = {}
+class MergingBpe(WordBpe):
+    """The same ids in less time: a word's merges are made by native code and confirmed token by token.
+
+    Native merging joins any two neighbours that make up a token, also where the tokenizer file has
+    no merge for them. So its result counts only if all neighbouring tokens stay separate, which
+    makes it the encoding; another word is encoded by its prefixes.
+    """
+
+    def __init__(self, definition: Definition):
+        super().__init__(definition)
+        data = json.loads(definition.text)
+        end, vocab = data["model"]["end_of_word_suffix"], data["model"]["vocab"]
+        byte_of = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
+        merged = [first + second for first, second in
+                  (merge if isinstance(merge, list) else merge.split(" ") for merge in data["model"]["merges"])]
+        # The end of a word is written as a zero byte, which joins the last byte before all merges.
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        self.numbers = [vocab[symbol] for symbol in byte_symbols()]
+        for token in [*(symbol + end for symbol in byte_symbols()), *merged]:
+            form = token.removesuffix(end).translate(byte_of).encode("latin-1") + b"\0" * token.endswith(end)
+            if vocab[token] in self.left and form not in ranks:
+                ranks[form] = len(self.numbers)
+                self.numbers.append(vocab[token])
+        self.merge = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one pre-split word."""
+        if "\0" in word or len(word) > MERGED_LENGTH:
+            return super().encode_word(word)
+        ids = list(map(self.numbers.__getitem__, self.merge(word + "\0")))
+        return ids if all(map(self.separate.__getitem__, itertools.pairwise(ids))) else super().encode_word(word)
+
+
+_loaded: dict[tuple[type, int], WordBpe] = {}
 
 
-def loaded(definition: Broadcast) -> WordBpe:
+def loaded(definition: Broadcast, kind: type[WordBpe] = WordBpe) -> WordBpe:
     """This worker's tokenizer, built once for all its tasks."""
-    key = hash(definition.value.text)
+    key = kind, hash(definition.value.text)
     if key not in _loaded:
-        _loaded[key] = WordBpe(definition.value)
+        _loaded[key] = kind(definition.value)
     return _loaded[key]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored_table
 from .arrow import texts
-from .bpe import loaded
+from .bpe import MergingBpe, loaded
 
 # Rows that one salted group of equal lengths holds on average, at most.
 GROUP_ROWS = 50_000
@@ -44,7 +44,7 @@ def token_pieces(text: Column, definition: Broadcast, capacity: int, end_id: int
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = loaded(definition)
+        tokenizer = loaded(definition, MergingBpe)
         for batch in batches:
             rows = []
             for text in texts(batch):

@@ -62,6 +62,24 @@ def test_forgetting_words_changes_nothing(word_bpe, monkeypatch):
     assert np.frombuffer(encoder.encode(text), "<i4").tolist() == Tokenizer.from_file(word_bpe).encode(text, add_special_tokens=False).ids
 
 
+def test_merged_words_equal_the_library_and_need_no_second_encoding(word_bpe, monkeypatch):
+    with open(word_bpe, encoding="utf-8") as file:
+        encoder = bpe.MergingBpe(bpe.read_definition(file.read()))
+    library, by_prefixes, slow = Tokenizer.from_file(word_bpe), bpe.WordBpe.encode_word, []
+    monkeypatch.setattr(bpe.WordBpe, "encode_word", lambda self, word: slow.append(word) or by_prefixes(self, word))
+    for text in [*filter(None, TEXTS), "nul\0 \0", *random_words(3000)]:
+        assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    assert all("\0" in word or len(word) > bpe.MERGED_LENGTH for word in slow)
+
+
+def test_merges_that_stop_early_are_not_taken(word_bpe):
+    with open(word_bpe, encoding="utf-8") as file:
+        encoder = bpe.MergingBpe(bpe.read_definition(file.read()))
+    encoder.merge = lambda word: [*word.encode()[:-2], 256 + word.encode()[-2]]  # only the end of the word is joined
+    text = " ".join(["a", "the", *random_words(300)])
+    assert np.frombuffer(encoder.encode(text), "<i4").tolist() == Tokenizer.from_file(word_bpe).encode(text, add_special_tokens=False).ids
+
+
 def test_unigram_counts_equal_the_library(spark):
     pieces = unigram.vocabulary(spark)
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *[(f"<0x{b:02X}>", 0.0) for b in range(256)], *pieces.value], 0, True))
